@@ -45,7 +45,8 @@ def running_sum(
     end = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
     local = df.withColumn("_loc_" + out, F.coalesce(F.sum(value).over(w_in), F.lit(0)))
-    totals = df.groupBy(*keys, blk).agg(F.sum(value).alias("_tot"))
+    # Block totals are taken from the windowed rows, which are already partitioned by (key, block).
+    totals = local.groupBy(*keys, blk).agg(F.sum(value).alias("_tot"))
     w_blk = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, blk, F.coalesce(F.sum("_tot").over(w_blk), F.lit(0)).alias("_off_" + out))
     return (
@@ -71,7 +72,7 @@ def running_max(
     df = df.withColumn(blk, _block(order, block_size))
     w_in = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.withColumn("_loc_" + out, F.max(value).over(w_in))
-    totals = df.groupBy(*keys, blk).agg(F.max(value).alias("_tot"))
+    totals = local.groupBy(*keys, blk).agg(F.max(value).alias("_tot"))
     w_blk = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, blk, F.max("_tot").over(w_blk).alias("_off_" + out))
     return (

@@ -119,7 +119,9 @@ def correlation_matrix(
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
     defined = (n >= 2) & (F.col("mx") > F.col("mn")) & (F.col("mxy") > F.col("mny")) & (vx > 0) & (vy > 0)
-    r = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy)))).otherwise(F.lit(0.0))
+    r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy)))
+    ).otherwise(F.lit(0.0))
     stats = j.select("tkey", "i", "j", r.alias("r"))
     names = sel.select(tkey.alias("tkey"), *keys, "idx", "column_name")
     full = (

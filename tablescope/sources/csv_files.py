@@ -23,13 +23,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.materialize import materialize
-from tablescope.functions.ordered import dense_index, running_max, running_sum
+from tablescope.functions.ordered import DEFAULT_BLOCK, dense_index, running_max
 from tablescope.functions.text import (
-    count_char,
     csv_fields,
     ltrim_ws,
     parse_number,
@@ -118,78 +117,125 @@ class CsvUploads:
         return self.csv_lines.select("upload_id", "line_no", "raw").join(self.upload_ids, "upload_id", "left_semi")
 
     @cached_property
-    def distinct_lines(self) -> DataFrame:
-        """One row per (upload_id, line_no) -- repeated deliveries are exact copies --
-        with whether the line's bytes are valid UTF-8.  Materialised: every later
-        step starts from it."""
-        lines = self.raw_lines.dropDuplicates(["upload_id", "line_no"]).withColumn(
-            "utf8", F.expr("is_valid_utf8(cast(raw as string))")
+    def line_facts(self) -> DataFrame:
+        """Distinct lines with per-line facts, hash-partitioned by (upload_id, blk).
+
+        One shuffle does all the line-level work: repeated deliveries collapse to
+        one line (they are exact copies), and each line gets its quote count --
+        taken on the bytes, since the quote is the same byte in UTF-8 and Latin-1
+        -- its running quote count inside its block, UTF-8 validity and whether
+        it is blank under either decoding.
+        """
+        raw = self.raw_lines.withColumn("blk", F.floor(F.col("line_no") / F.lit(DEFAULT_BLOCK)).cast("long"))
+        lines = (
+            raw.repartition("upload_id", "blk")
+            .groupBy("upload_id", "blk", "line_no")
+            .agg(F.first("raw").alias("raw"), F.count("*").alias("copies"))
+        )
+        s = F.col("raw").cast("string")
+        latin = F.decode("raw", "ISO-8859-1")
+        lines = lines.select(
+            "upload_id", "blk", "line_no", "raw", "copies",
+            F.expr("is_valid_utf8(cast(raw as string))").alias("utf8"),
+            (F.octet_length(s) - F.octet_length(F.replace(s, F.lit('"'), F.lit("")))).cast("long").alias("q"),
+            F.when(F.expr("is_valid_utf8(cast(raw as string))"), trim_ws(s) != "").otherwise(F.lit(True)).alias("nonblank_u"),
+            (trim_ws(latin) != "").alias("nonblank_l"),
         )
-        return materialize(lines)
+        w = Window.partitionBy("upload_id", "blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+        return lines.withColumn("q_local", F.coalesce(F.sum("q").over(w), F.lit(0)))
 
     @cached_property
-    def replayed(self) -> DataFrame:
-        """upload_id, n_lines, replayed_lines: extra copies of lines delivered more than once."""
-        total = self.raw_lines.groupBy("upload_id").agg(F.count("*").alias("n_raw"))
-        distinct = self.distinct_lines.groupBy("upload_id").agg(F.count("*").alias("n_lines"))
-        return total.join(distinct, "upload_id").select(
-            "upload_id", "n_lines", (F.col("n_raw") - F.col("n_lines")).alias("replayed_lines")
+    def block_facts(self) -> DataFrame:
+        """Per (upload_id, blk): quotes before the block, and the upload's totals
+        (validity, non-blank span under each decoding, line and replay counts).
+        One row per block of 4096 line numbers, so small."""
+        lf = self.line_facts
+        b = lf.groupBy("upload_id", "blk").agg(
+            F.sum("q").alias("bq"),
+            F.bool_and("utf8").alias("butf8"),
+            F.min(F.when(F.col("nonblank_u"), F.col("line_no"))).alias("fu"),
+            F.max(F.when(F.col("nonblank_u"), F.col("line_no"))).alias("lu"),
+            F.min(F.when(F.col("nonblank_l"), F.col("line_no"))).alias("fl"),
+            F.max(F.when(F.col("nonblank_l"), F.col("line_no"))).alias("ll"),
+            F.count("*").alias("bn"),
+            F.sum(F.col("copies") - 1).alias("brep"),
+        )
+        wu = Window.partitionBy("upload_id")
+        wo = wu.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+        valid = F.bool_and("butf8").over(wu)
+        fallback = F.lit("latin-1") if self.latin1_fallback else F.lit(None).cast("string")
+        enc = F.when(valid, F.lit("utf-8")).otherwise(fallback)
+        return b.select(
+            "upload_id",
+            "blk",
+            F.coalesce(F.sum("bq").over(wo), F.lit(0)).alias("q_off"),
+            enc.alias("encoding"),
+            F.when(valid, F.min("fu").over(wu)).otherwise(F.min("fl").over(wu)).alias("first_line"),
+            F.when(valid, F.max("lu").over(wu)).otherwise(F.max("ll").over(wu)).alias("last_line"),
+            F.sum("bn").over(wu).alias("n_lines"),
+            F.sum("brep").over(wu).alias("replayed_lines"),
+        )
+
+    @cached_property
+    def upload_facts(self) -> DataFrame:
+        """upload_id, encoding, first_line, last_line, n_lines, replayed_lines."""
+        return self.block_facts.groupBy("upload_id").agg(
+            *[F.first(c).alias(c) for c in ("encoding", "first_line", "last_line", "n_lines", "replayed_lines")]
         )
 
     @cached_property
     def encodings(self) -> DataFrame:
         """upload_id, encoding ('utf-8' or 'latin-1'; null when the file is rejected)."""
-        valid = self.distinct_lines.groupBy("upload_id").agg(F.bool_and("utf8").alias("valid"))
-        fallback = F.lit("latin-1") if self.latin1_fallback else F.lit(None).cast("string")
-        return valid.select("upload_id", F.when(F.col("valid"), F.lit("utf-8")).otherwise(fallback).alias("encoding"))
+        return self.upload_facts.select("upload_id", "encoding")
 
     @cached_property
-    def decoded_lines(self) -> DataFrame:
-        """upload_id, line_no, encoding, text: decoded lines of readable files, one trailing CR removed."""
-        lines = self.distinct_lines.join(self.encodings.where(F.col("encoding").isNotNull()), "upload_id")
+    def replayed(self) -> DataFrame:
+        """upload_id, n_lines, replayed_lines: extra copies of lines delivered more than once."""
+        return self.upload_facts.select("upload_id", "n_lines", "replayed_lines")
+
+    @cached_property
+    def _joined(self) -> DataFrame:
+        lines = self.line_facts.join(self.block_facts, ["upload_id", "blk"]).where(F.col("encoding").isNotNull())
         decoded = F.when(F.col("encoding") == "utf-8", F.col("raw").cast("string")).otherwise(
             F.decode("raw", "ISO-8859-1")
         )
-        return lines.select("upload_id", "line_no", "encoding", decoded.alias("_t")).select(
-            "upload_id", "line_no", "encoding", _strip_one_cr(F.col("_t")).alias("text")
-        )
+        return lines.withColumn("_t", decoded).withColumn("text", _strip_one_cr(F.col("_t")))
 
     @cached_property
-    def bounds(self) -> DataFrame:
-        """upload_id, first_line, last_line: the non-blank span left after trimming the document."""
-        nonblank = trim_ws(F.col("text")) != ""
-        return self.decoded_lines.groupBy("upload_id").agg(
-            F.min(F.when(nonblank, F.col("line_no"))).alias("first_line"),
-            F.max(F.when(nonblank, F.col("line_no"))).alias("last_line"),
-        )
+    def decoded_lines(self) -> DataFrame:
+        """upload_id, line_no, encoding, text: every distinct line of a readable file, decoded, one trailing CR removed."""
+        return self._joined.select("upload_id", "line_no", "encoding", "text")
 
     @cached_property
     def document_lines(self) -> DataFrame:
-        """Lines of the trimmed document with their quote state.
+        """Lines of the trimmed document with their quote state (materialised).
 
-        upload_id, line_no, text, q (quote characters), starts (a record starts
-        here), single (the record is this one line).
+        upload_id, blk, line_no, first_line, text, starts (a record starts here),
+        single (the record is this one line).
         """
-        b = self.bounds.where(F.col("first_line").isNotNull())
-        lines = self.decoded_lines.join(b, "upload_id").where(
+        lines = self._joined.where(
             (F.col("line_no") >= F.col("first_line")) & (F.col("line_no") <= F.col("last_line"))
         )
         t = F.col("text")
         t = F.when(F.col("line_no") == F.col("first_line"), ltrim_ws(t)).otherwise(t)
         t = F.when(F.col("line_no") == F.col("last_line"), rtrim_ws(t)).otherwise(t)
-        lines = lines.select("upload_id", "line_no", "first_line", t.alias("text")).withColumn(
-            "q", count_char(F.col("text"), '"').cast("long")
+        starts = ((F.col("q_off") + F.col("q_local")) % 2) == 0
+        return materialize(
+            lines.select(
+                "upload_id",
+                "blk",
+                "line_no",
+                "first_line",
+                t.alias("text"),
+                starts.alias("starts"),
+                (starts & ((F.col("q") % 2) == 0)).alias("single"),
+            )
         )
-        lines = running_sum(lines, ["upload_id"], "line_no", "q", "q_before")
-        starts = (F.col("q_before") % 2) == 0
-        return materialize(lines.select(
-            "upload_id",
-            "line_no",
-            "first_line",
-            "text",
-            starts.alias("starts"),
-            (starts & ((F.col("q") % 2) == 0)).alias("single"),
-        ))
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        """upload_id, first_line, last_line: the non-blank span left after trimming the document."""
+        return self.upload_facts.where(F.col("encoding").isNotNull()).select("upload_id", "first_line", "last_line")
 
     # -- records ---------------------------------------------------------------
     @cached_property

@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.materialize import materialize
 from tablescope.functions.text import parse_number, trim_ws
 from tablescope.sources.csv_files import CELL_COLUMNS, header_layout
 from tablescope.sources.tables import uploads_with_reader
@@ -94,7 +93,7 @@ class WorkbookUploads:
             F.map_from_entries(F.collect_list(F.struct("col_no", trim_ws(F.coalesce("text", F.lit("")))))).alias("m")
         )
         arr = F.transform(F.sequence(F.lit(0), F.col("header_width") - 1), lambda i: F.coalesce(F.try_element_at("m", i), F.lit("")))
-        return materialize(header_layout(names.select("upload_id", arr.alias("names"))))
+        return header_layout(names.select("upload_id", arr.alias("names")))
 
     @cached_property
     def cells(self) -> DataFrame:
