@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.materialize import materialize
-from tablescope.functions.ordered import DEFAULT_BLOCK, dense_index, running_max
+from tablescope.functions.ordered import DEFAULT_BLOCK, dense_index
 from tablescope.functions.text import (
     csv_fields,
     ltrim_ws,
@@ -141,8 +141,16 @@ class CsvUploads:
             F.when(F.expr("is_valid_utf8(cast(raw as string))"), trim_ws(s) != "").otherwise(F.lit(True)).alias("nonblank_u"),
             (trim_ws(latin) != "").alias("nonblank_l"),
         )
-        w = Window.partitionBy("upload_id", "blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-        return lines.withColumn("q_local", F.coalesce(F.sum("q").over(w), F.lit(0)))
+        w = Window.partitionBy("upload_id", "blk").orderBy("line_no")
+        lines = lines.withColumn("q_local", F.coalesce(F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        # The latest line so far (this one included) with an even / odd quote count
+        # before it inside the block: whichever parity the block starts with, one of
+        # them is the latest line where a record starts.
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        even = (F.col("q_local") % 2) == 0
+        return lines.withColumn("last_even", F.max(F.when(even, F.col("line_no"))).over(upto)).withColumn(
+            "last_odd", F.max(F.when(~even, F.col("line_no"))).over(upto)
+        )
 
     @cached_property
     def block_facts(self) -> DataFrame:
@@ -159,16 +167,21 @@ class CsvUploads:
             F.max(F.when(F.col("nonblank_l"), F.col("line_no"))).alias("ll"),
             F.count("*").alias("bn"),
             F.sum(F.col("copies") - 1).alias("brep"),
+            F.max(F.when((F.col("q_local") % 2) == 0, F.col("line_no"))).alias("be"),
+            F.max(F.when((F.col("q_local") % 2) == 1, F.col("line_no"))).alias("bo"),
         )
         wu = Window.partitionBy("upload_id")
         wo = wu.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+        b = b.withColumn("q_off", F.coalesce(F.sum("bq").over(wo), F.lit(0)))
+        b = b.withColumn("start_carry", F.max(F.when((F.col("q_off") % 2) == 0, F.col("be")).otherwise(F.col("bo"))).over(wo))
         valid = F.bool_and("butf8").over(wu)
         fallback = F.lit("latin-1") if self.latin1_fallback else F.lit(None).cast("string")
         enc = F.when(valid, F.lit("utf-8")).otherwise(fallback)
         return b.select(
             "upload_id",
             "blk",
-            F.coalesce(F.sum("bq").over(wo), F.lit(0)).alias("q_off"),
+            "q_off",
+            "start_carry",
             enc.alias("encoding"),
             F.when(valid, F.min("fu").over(wu)).otherwise(F.min("fl").over(wu)).alias("first_line"),
             F.when(valid, F.max("lu").over(wu)).otherwise(F.max("ll").over(wu)).alias("last_line"),
@@ -211,7 +224,7 @@ class CsvUploads:
         """Lines of the trimmed document with their quote state (materialised).
 
         upload_id, blk, line_no, first_line, text, starts (a record starts here),
-        single (the record is this one line).
+        single (the record is this one line), commas (separators outside quotes).
         """
         lines = self._joined.where(
             (F.col("line_no") >= F.col("first_line")) & (F.col("line_no") <= F.col("last_line"))
@@ -220,15 +233,18 @@ class CsvUploads:
         t = F.when(F.col("line_no") == F.col("first_line"), ltrim_ws(t)).otherwise(t)
         t = F.when(F.col("line_no") == F.col("last_line"), rtrim_ws(t)).otherwise(t)
         starts = ((F.col("q_off") + F.col("q_local")) % 2) == 0
+        local_start = F.when((F.col("q_off") % 2) == 0, F.col("last_even")).otherwise(F.col("last_odd"))
         return materialize(
             lines.select(
                 "upload_id",
                 "blk",
                 "line_no",
                 "first_line",
+                F.coalesce(local_start, F.col("start_carry")).alias("record_start"),
                 t.alias("text"),
                 starts.alias("starts"),
                 (starts & ((F.col("q") % 2) == 0)).alias("single"),
+                unquoted_commas(t, ~starts).alias("commas"),
             )
         )
 
@@ -245,24 +261,15 @@ class CsvUploads:
             "upload_id",
             F.col("line_no").alias("record_start"),
             "first_line",
-            (unquoted_commas(F.col("text"), F.lit(False)) + 1).alias("n_fields"),
+            (F.col("commas") + 1).alias("n_fields"),
             F.col("text").alias("record"),
         )
 
     @cached_property
     def multi_lines(self) -> DataFrame:
         """Lines of records that span several lines, tagged with their record's first line."""
-        rest = self.document_lines.where(~F.col("single")).withColumn(
-            "_start_no", F.when(F.col("starts"), F.col("line_no"))
-        )
-        rest = running_max(rest, ["upload_id"], "line_no", "_start_no", "record_start")
-        return rest.select(
-            "upload_id",
-            "line_no",
-            "record_start",
-            "first_line",
-            "text",
-            unquoted_commas(F.col("text"), ~F.col("starts")).alias("commas"),
+        return self.document_lines.where(~F.col("single")).select(
+            "upload_id", "line_no", "record_start", "first_line", "text", "commas"
         )
 
     @cached_property
@@ -275,24 +282,11 @@ class CsvUploads:
     @cached_property
     def upload_shape(self) -> DataFrame:
         """upload_id, first_line (header record), width (header fields), n_records."""
-        s = self.single_records.groupBy("upload_id").agg(
-            F.count("*").alias("n1"),
-            F.max(F.when(F.col("record_start") == F.col("first_line"), F.col("n_fields"))).alias("w1"),
-        )
-        m = self.multi_meta.groupBy("upload_id").agg(
-            F.count("*").alias("n2"),
-            F.max(F.when(F.col("record_start") == F.col("first_line"), F.col("n_fields"))).alias("w2"),
-        )
-        return (
-            self.bounds.where(F.col("first_line").isNotNull())
-            .join(s, "upload_id", "left")
-            .join(m, "upload_id", "left")
-            .select(
-                "upload_id",
-                "first_line",
-                F.coalesce("w1", "w2").alias("width"),
-                (F.coalesce("n1", F.lit(0)) + F.coalesce("n2", F.lit(0))).alias("n_records"),
-            )
+        header = F.col("record_start") == F.col("first_line")
+        return self.document_lines.groupBy("upload_id").agg(
+            F.first("first_line").alias("first_line"),
+            (F.sum(F.when(header, F.col("commas"))) + 1).alias("width"),
+            F.count(F.when(F.col("starts"), F.lit(1))).alias("n_records"),
         )
 
     def _role(self, df: DataFrame) -> DataFrame:
