@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import labels, rows
+from tablescope.operators import approx, labels, rows
 from tablescope.plans.analysis import TableProfile
 from tablescope.sources.catalog import UploadCatalog
 from tablescope.sources.csv_files import CsvUploads
@@ -183,3 +183,23 @@ def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_filtered_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.session_filtered_rows(UploadCatalog.load(spark, folder).cells, _actions(spark, folder))
+
+
+# -- approximate measures for very large columns -----------------------------------
+def approx_unique_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_unique_ratio(UploadCatalog.load(spark, folder).cells)
+
+
+def approx_median(spark: SparkSession, folder: str) -> DataFrame:
+    cat, p = _profile(spark, folder)
+    return approx.approx_median(cat.cells, p.kinds)
+
+
+def approx_top_values(spark: SparkSession, folder: str) -> DataFrame:
+    cat, p = _profile(spark, folder)
+    return approx.approx_top_values(cat.cells, p.kinds)
+
+
+def approx_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    cat, p = _profile(spark, folder)
+    return approx.approx_correlation_matrix(cat.cells, p.selected_numerical, p.features)

@@ -118,3 +118,19 @@ def test_format_summary(spark):
     assert set(got) == {"n", "c"}
     assert got["n"]["mean_text"] == "2.50" and got["n"]["std_text"] == "1.29" and got["n"]["top"] is None
     assert got["c"]["top"] == "x (2), w (1), y (1), ..." and got["c"]["mean_text"] is None
+
+
+def test_approximate_measures_meet_their_bounds(spark):
+    from tablescope.operators import approx
+
+    vals = [(str(i % 997), float(i % 997)) for i in range(5000)] + [("x", None)] * 10
+    cells = _cells(spark, vals)
+    p = TableProfile(cells)
+    u = approx.approx_unique_ratio(cells).first()
+    assert u["n_non_null"] == 5010
+    assert abs(u["n_distinct_approx"] - 998) <= 0.02 * 998
+    m = approx.approx_median(cells, p.kinds).first()
+    nums = sorted(v for _, v in vals if v is not None)
+    rank = nums.index(m["median_approx"])
+    assert abs(rank - len(nums) / 2) <= 0.01 * len(nums) + nums.count(m["median_approx"])
+    assert m["n_values"] == 5000
