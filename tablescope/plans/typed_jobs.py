@@ -68,6 +68,17 @@ def column_values(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for the coerced ticket amount: trimmed text matching the
+# number grammar, converted, kept only when finite.
+COERCED_AMOUNT_SQL = r"""
+SELECT ticket_id,
+       CASE WHEN regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+             AND isfinite(TRY_CAST(t AS DOUBLE))
+            THEN TRY_CAST(t AS DOUBLE) END AS amount
+FROM (SELECT ticket_id, regexp_replace(amount_text, '^\s+|\s+$', '', 'g') AS t FROM tickets)
+"""
+
+
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """ticket_id, amount: the amount typed as text, as a number when it parses."""
     df = read_table(spark, folder, "tickets")
@@ -111,4 +122,4 @@ def tickets_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tickets_select_numerical(spark: SparkSession, folder: str) -> DataFrame:
     t = _tickets(spark, folder)
-    return correlation.select_numerical(t.profile.features, t.profile.types, KEY)
+    return correlation.select_numerical(t.profile.features, t.profile.types, KEY).select("column_name", "ordinal", "n_values")
