@@ -105,11 +105,52 @@ def statistics_kind(features: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFr
     return features.select(*keys, "column_name", kind.alias("kind"), message.alias("message"))
 
 
+MEDIAN_BUCKETS = 100
+
+
+def exact_medians(freq: DataFrame, keys: Sequence[str] = UPLOAD, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """keys, column_name, median: exact median of each column's numbers, midway
+    between the two middle values for an even count.
+
+    No column is gathered whole: approximate quantiles split each column's
+    distinct values into about ``buckets`` ranges, the per-range counts are summed
+    in order to find the ranges holding the middle ranks, and only those ranges
+    are ranked exactly.
+    """
+    keys = list(keys)
+    col_key = keys + ["column_name"]
+    nums = freq.where(F.col("num").isNotNull()).select(*col_key, "num", "c")
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = nums.groupBy(*col_key).agg(
+        F.percentile_approx("num", probs, 1000 * buckets).alias("_b"), F.sum("c").alias("_n")
+    )
+    b = nums.join(bounds, col_key).withColumn(
+        "bucket", F.size(F.filter("_b", lambda x: x < F.col("num")))
+    )
+    per = b.groupBy(*col_key, "bucket").agg(F.sum("c").alias("bc"), F.first("_n").alias("_n"))
+    w = Window.partitionBy(*col_key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (column, bucket): at most ``buckets`` rows per column in this window.
+    per = per.withColumn("before", F.coalesce(F.sum("bc").over(w), F.lit(0)))
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.ceil((F.col("_n") - 1) / 2)
+    hit = ((lo >= F.col("before")) & (lo < F.col("before") + F.col("bc"))) | (
+        (hi >= F.col("before")) & (hi < F.col("before") + F.col("bc"))
+    )
+    targets = per.where(hit).select(*col_key, "bucket", "before", lo.alias("lo"), hi.alias("hi"))
+    cand = b.join(targets, col_key + ["bucket"])
+    wv = Window.partitionBy(*col_key, "bucket").orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
+    cand = cand.withColumn("start", F.col("before") + F.coalesce(F.sum("c").over(wv), F.lit(0)))
+    inside = (F.col("start") <= F.col("r")) & (F.col("r") < F.col("start") + F.col("c"))
+    lo_v = cand.withColumn("r", F.col("lo")).where(inside).select(*col_key, F.col("num").alias("lo_v"))
+    hi_v = cand.withColumn("r", F.col("hi")).where(inside).select(*col_key, F.col("num").alias("hi_v"))
+    return lo_v.join(hi_v, col_key).select(*col_key, ((F.col("lo_v") + F.col("hi_v")) / 2).alias("median"))
+
+
 def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
     """keys, column_name, n_values, mean, median, std, min, max over the numbers of
     every column that has at least one (booleans as 1/0).
 
-    The median interpolates midway for an even count; std is the sample standard
+    The median is exact (see ``exact_medians``); std is the sample standard
     deviation (null for a single value), computed around the mean in a second
     pass over the distinct values for accuracy.
     """
@@ -118,7 +159,6 @@ def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
     first = nums.groupBy(*keys, "column_name").agg(
         F.sum("c").alias("n_values"),
         (F.sum(F.col("num") * F.col("c")) / F.sum("c")).alias("mean"),
-        F.percentile(F.col("num"), F.lit(0.5), F.col("c")).alias("median"),
         F.min("num").alias("min"),
         F.max("num").alias("max"),
     )
@@ -127,7 +167,7 @@ def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
         .groupBy(*keys, "column_name")
         .agg(F.sum(F.col("c") * (F.col("num") - F.col("mean")) ** 2).alias("_ss"))
     )
-    return first.join(dev, keys + ["column_name"]).select(
+    return first.join(dev, keys + ["column_name"]).join(exact_medians(freq, keys), keys + ["column_name"]).select(
         *keys,
         "column_name",
         F.col("n_values").cast("long").alias("n_values"),

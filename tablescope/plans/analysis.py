@@ -173,3 +173,18 @@ def format_summary(kinds: DataFrame, numeric: DataFrame, tops: DataFrame, keys:
         out.append(F.when(num, _fmt(F.col(name))).alias(f"{name}_text"))
     out.append(F.when(~num, F.coalesce(top_text, F.lit(""))).alias("top"))
     return j.select(*out)
+
+
+def analyze_dataframe(df: DataFrame, row_key: str, table_name: str = "table", types: DataFrame | None = None) -> TableProfile:
+    """Profile any DataFrame as it is stored (``row_key`` names a unique row key).
+
+    Columns are unpivoted by their stored types (see ``operators.typed``); the
+    weak labels use the stored types unless ``types`` (table_name, column_name,
+    semantic_type) is given.  ``TableProfile.report`` is the one-row-per-column
+    analysis; every other relation (statistics, correlations, charts) is there too.
+    """
+    from tablescope.plans.typed_jobs import TypedTable
+
+    t = TypedTable(df, row_key, table_name)
+    given = types if types is not None else t.weak_labels.where(F.col("column_name") != row_key)
+    return TableProfile(t.cells, ["table_name"], types=given)

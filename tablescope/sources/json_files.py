@@ -24,7 +24,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.materialize import materialize
 from tablescope.functions.shipping import ship_by_value
 from tablescope.functions.text import NUMBER_PATTERN, WHITESPACE
 from tablescope.sources.tables import uploads_with_reader
@@ -33,7 +32,7 @@ ship_by_value(__name__)
 
 PARSED_SCHEMA = (
     "upload_id long, kind string, row_index long, ordinal int, column_name string, "
-    "text string, number double, n_present long, n_objects long, accepted boolean"
+    "text string, number double, n_present long, n_objects long, accepted boolean, n_keys int"
 )
 
 _NUMBER_RE = re.compile(NUMBER_PATTERN.replace("$", r"\Z"))
@@ -98,14 +97,11 @@ def parse_body(body: str | None):
 
 
 def _parse_batches(batches):
-    cols = ["upload_id", "kind", "row_index", "ordinal", "column_name", "text", "number", "n_present", "n_objects", "accepted"]
+    cols = ["upload_id", "kind", "row_index", "ordinal", "column_name", "text", "number", "n_present", "n_objects", "accepted", "n_keys"]
     for pdf in batches:
         out = []
         for uid, body in zip(pdf["upload_id"], pdf["body"]):
             ok, objs = parse_body(body)
-            out.append((uid, "file", None, None, None, None, None, None, len(objs), ok))
-            if not ok:
-                continue
             order: dict[str, int] = {}
             present: dict[str, int] = {}
             for o in objs:
@@ -113,14 +109,17 @@ def _parse_batches(batches):
                     if k not in order:
                         order[k] = len(order)
                     present[k] = present.get(k, 0) + 1
+            out.append((uid, "file", None, None, None, None, None, None, len(objs), ok, len(order)))
+            if not ok:
+                continue
             for k, i in order.items():
-                out.append((uid, "key", None, i, k, None, None, present[k], len(objs), ok))
+                out.append((uid, "key", None, i, k, None, None, present[k], len(objs), ok, None))
             for r, o in enumerate(objs):
                 for k, i in order.items():
                     text, number = cell_of(o.get(k))
-                    out.append((uid, "cell", r, i, k, text, number, None, None, ok))
+                    out.append((uid, "cell", r, i, k, text, number, None, None, ok, None))
         frame = pd.DataFrame(out, columns=cols)
-        yield frame.astype({"row_index": "Int64", "ordinal": "Int32", "n_present": "Int64", "n_objects": "Int64"})
+        yield frame.astype({"row_index": "Int64", "ordinal": "Int32", "n_present": "Int64", "n_objects": "Int64", "n_keys": "Int32"})
 
 
 class JsonUploads:
@@ -132,7 +131,10 @@ class JsonUploads:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return materialize(self.bodies.mapInPandas(_parse_batches, PARSED_SCHEMA))
+        """Flat rows of every parse: one 'file' row per body (with its key count),
+        'key' rows (columns) and 'cell' rows.  Each consumer reads one kind, so the
+        parse is not stored; re-running it per consumer is cheaper than writing it."""
+        return self.bodies.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -151,12 +153,10 @@ class JsonUploads:
     @cached_property
     def status(self) -> DataFrame:
         """upload_id, status ('rejected', 'empty' or 'loaded'), n_rows, n_columns."""
-        files = self.parsed.where(F.col("kind") == "file")
-        keys = self.columns.groupBy("upload_id").agg(F.count("*").cast("int").alias("n_keys"))
-        j = files.join(keys, "upload_id", "left")
+        j = self.parsed.where(F.col("kind") == "file")
         status = (
             F.when(~F.col("accepted"), F.lit("rejected"))
-            .when((F.col("n_objects") == 0) | F.col("n_keys").isNull(), F.lit("empty"))
+            .when((F.col("n_objects") == 0) | (F.col("n_keys") == 0), F.lit("empty"))
             .otherwise(F.lit("loaded"))
         )
         loaded = status == "loaded"

@@ -134,3 +134,21 @@ def test_approximate_measures_meet_their_bounds(spark):
     rank = nums.index(m["median_approx"])
     assert abs(rank - len(nums) / 2) <= 0.01 * len(nums) + nums.count(m["median_approx"])
     assert m["n_values"] == 5000
+
+
+def test_exact_median_against_sorting(spark):
+    import random
+
+    from tablescope.operators.profile import exact_medians, frequencies
+
+    rnd = random.Random(3)
+    rows = []
+    truth = {}
+    for col, n in (("a", 1), ("b", 2), ("c", 7), ("d", 1000), ("e", 2501)):
+        vals = [float(rnd.randint(0, 400)) if col != "e" else rnd.random() for _ in range(n)]
+        rows += [(1, i, 0, col, str(v), v) for i, v in enumerate(vals)]
+        s = sorted(vals)
+        truth[col] = (s[(n - 1) // 2] + s[n // 2]) / 2
+    cells = spark.createDataFrame(rows, CELLS)
+    got = {r["column_name"]: r["median"] for r in exact_medians(frequencies(cells), buckets=10).collect()}
+    assert got == truth

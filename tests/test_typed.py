@@ -53,3 +53,17 @@ def test_labels_use_stored_types(spark):
     assert wl["price"] == "numerical"
     assert wl["ok"] == "text"
     assert wl["note"] == "text"
+
+
+def test_analyze_any_dataframe(spark):
+    from tablescope.plans.analysis import analyze_dataframe
+
+    # Made-up order lines for the test.
+    rows = [(i, f"2024-01-{1 + i % 28:02d}", float(i % 7), float((i % 7) * 2 + 1), "abc"[i % 3]) for i in range(40)]
+    df = spark.createDataFrame(rows, "k long, order_date string, qty double, total double, grp string")
+    rep = {r["column_name"]: r.asDict() for r in analyze_dataframe(df, "k").report.collect()}
+    assert set(rep) == {"order_date", "qty", "total", "grp"}
+    assert rep["order_date"]["semantic_type"] == "date"
+    assert rep["qty"]["suggestions"] == ["line"]
+    corr = {c["column_b"]: c["r"] for c in rep["qty"]["correlations"]}
+    assert abs(corr["total"] - 1.0) < 1e-12
