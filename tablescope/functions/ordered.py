@@ -1,8 +1,8 @@
-"""Ordered scans (running sums and maxima) that never put one key in one task.
+"""Ordered scans (running sums) that never put one key in one task.
 
 Spark has no row order, and a window partitioned only by ``upload_id`` would send
 a whole file -- possibly a third of all rows -- through one task.  These helpers
-compute the same running aggregates in two levels instead:
+compute the same running sums in two levels instead:
 
 1. rows are grouped into blocks of ``block_size`` consecutive order values;
    a window partitioned by ``(key, block)`` gives the running value inside a block;
@@ -56,32 +56,6 @@ def running_sum(
     )
 
 
-def running_max(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: str,
-    out: str,
-    *,
-    block_size: int = DEFAULT_BLOCK,
-) -> DataFrame:
-    """Add ``out``: the largest non-null ``value`` among rows of the same key with
-    ``order`` at most the row's own (inclusive running maximum)."""
-    keys = list(keys)
-    blk = "_blk_" + out
-    df = df.withColumn(blk, _block(order, block_size))
-    w_in = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_loc_" + out, F.max(value).over(w_in))
-    totals = local.groupBy(*keys, blk).agg(F.max(value).alias("_tot"))
-    w_blk = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, blk, F.max("_tot").over(w_blk).alias("_off_" + out))
-    return (
-        local.join(offsets, keys + [blk], "inner")
-        .withColumn(out, F.greatest(F.col("_loc_" + out), F.col("_off_" + out)))
-        .drop(blk, "_loc_" + out, "_off_" + out)
-    )
-
-
 def dense_index(
     df: DataFrame,
     keys: Sequence[str],

@@ -40,7 +40,6 @@ QUOTED_CONTENT_PATTERN = r'"([^"]*(?:""[^"]*)*)("|\z)'
 # Semantic type codes and names, in code order.
 TYPE_NAMES = {0: "numerical", 1: "categorical", 2: "date", 3: "text"}
 UNKNOWN_TYPE = "unknown"
-UNKNOWN_CODE = -1
 
 
 def trim_ws(c: Column) -> Column:
@@ -56,10 +55,6 @@ def rtrim_ws(c: Column) -> Column:
     return F.rtrim(c, F.lit(WHITESPACE))
 
 
-def rlike(c: Column, pattern: str) -> Column:
-    return c.rlike(pattern)
-
-
 def parse_number(trimmed: Column) -> Column:
     """Finite double of already-trimmed text matching the number grammar, else null."""
     d = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))

@@ -91,8 +91,3 @@ class UploadCatalog:
             F.when(loaded & F.col("reader").isNotNull(), F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
             F.when(loaded & F.col("reader").isNotNull(), F.col("n_columns")).otherwise(F.lit(0)).cast("int").alias("n_columns"),
         )
-
-    @cached_property
-    def row_counts(self) -> DataFrame:
-        """upload_id, n_rows: distinct row_index values per upload with cells."""
-        return self.cells.groupBy("upload_id").agg(F.countDistinct("row_index").alias("n_rows"))
