@@ -5,8 +5,9 @@ parsers share a few intermediates (decoded lines, records, cells), so they are
 materialised once.  With a checkpoint directory configured on the session
 (``spark.checkpoint.dir``, a shared folder on a cluster) the result is written
 there by ``DataFrame.checkpoint`` -- reliable storage that survives the loss of
-executors.  Without one, the result is persisted in memory and on disk, and Spark
-recomputes lost blocks from lineage.
+executors.  When the session names none, a folder under its SQL warehouse
+directory is used.  Only if neither exists is the result persisted in memory and
+on disk, Spark recomputing lost blocks from lineage.
 """
 
 from __future__ import annotations
@@ -16,11 +17,17 @@ from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
-    sc = df.sparkSession.sparkContext
+    """The session's checkpoint directory.  When none is set, one is set under
+    the SQL warehouse directory (the session's shared table storage)."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if d:
         return d
     conf = sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        conf = f"{warehouse.rstrip('/')}/_tablescope_checkpoints" if warehouse else None
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
