@@ -68,7 +68,7 @@ def column_values(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the coerced ticket amount: trimmed text matching the
+# DuckDB SQL stating the coerced ticket amount: trimmed text matching the
 # number grammar, converted, kept only when finite.
 COERCED_AMOUNT_SQL = r"""
 SELECT ticket_id,

@@ -6,7 +6,7 @@ object; anything else rejects the whole file.  Columns are the union of keys in
 first-seen order (objects in array order, keys in object order); a repeated key
 inside one object keeps its last value.
 
-Spark's JSON functions cannot keep this contract (maps reorder or fail on repeated
+Spark's JSON functions cannot keep these rules (maps reorder or fail on repeated
 keys, string and boolean values become indistinguishable), so each body is parsed
 on the executors by Python's standard ``json`` module inside ``mapInPandas``:
 Arrow batches of files in, flat rows out, one file per row of work.  Everything

@@ -1,4 +1,4 @@
-"""CSV uploads against a brute-force, character-by-character reference parser."""
+"""CSV uploads against a brute-force, character-by-character parser."""
 
 import math
 import re
@@ -11,7 +11,7 @@ from tablescope.sources.csv_files import CsvUploads
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\Z")
 
 
-def reference_records(lines):
+def brute_force_records(lines):
     """Records of one file: distinct lines by number, decoded, CR-stripped, joined, trimmed."""
     by_no = {}
     for no, raw in lines:
@@ -53,8 +53,8 @@ def reference_records(lines):
     return records
 
 
-def reference_cells(uid, lines):
-    recs = reference_records(lines)
+def brute_force_cells(uid, lines):
+    recs = brute_force_records(lines)
     if not recs or len(recs) < 2:
         return []
     header = [h.strip(WHITESPACE) for h in recs[0]]
@@ -107,9 +107,9 @@ def _parse(spark):
     return CsvUploads(uploads, lines_df(spark, FILES))
 
 
-def test_cells_match_reference(spark):
+def test_cells_match_brute_force_parser(spark):
     got = sorted(tuple(r) for r in _parse(spark).cells.collect())
-    want = sorted(c for uid, lines in FILES.items() for c in reference_cells(uid, lines))
+    want = sorted(c for uid, lines in FILES.items() for c in brute_force_cells(uid, lines))
     assert got == want
 
 
@@ -156,4 +156,4 @@ def test_lines_spanning_blocks(spark):
     lines += [(n - 1, b'x,"starts'), (n, b'ends"'), (n + 1, b"y,z")]
     uploads = uploads_df(spark, [(1, "big.csv")])
     got = sorted(tuple(r) for r in CsvUploads(uploads, lines_df(spark, {1: lines})).cells.collect())
-    assert got == sorted(reference_cells(1, lines))
+    assert got == sorted(brute_force_cells(1, lines))

@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against SQL that states their result, run by DuckDB over the same tables."""
 
 import math
 import os
