@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -152,12 +153,19 @@ class CsvUploads:
             "last_odd", F.max(F.when(~even, F.col("line_no"))).over(upto)
         )
 
+    @cached_property
+    def _held_lines(self) -> DataFrame:
+        """The line facts, kept while the block facts and the document lines are
+        built from them, so their shuffle runs once; released afterwards."""
+        return self.line_facts.persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def block_facts(self) -> DataFrame:
         """Per (upload_id, blk): quotes before the block, and the upload's totals
         (validity, non-blank span under each decoding, line and replay counts).
-        One row per block of 4096 line numbers, so small."""
-        lf = self.line_facts
+        One row per block of 4096 line numbers, so small; materialised, so the
+        per-upload facts never repeat the line shuffle."""
+        lf = self._held_lines
         b = lf.groupBy("upload_id", "blk").agg(
             F.sum("q").alias("bq"),
             F.bool_and("utf8").alias("butf8"),
@@ -177,16 +185,18 @@ class CsvUploads:
         valid = F.bool_and("butf8").over(wu)
         fallback = F.lit("latin-1") if self.latin1_fallback else F.lit(None).cast("string")
         enc = F.when(valid, F.lit("utf-8")).otherwise(fallback)
-        return b.select(
-            "upload_id",
-            "blk",
-            "q_off",
-            "start_carry",
-            enc.alias("encoding"),
-            F.when(valid, F.min("fu").over(wu)).otherwise(F.min("fl").over(wu)).alias("first_line"),
-            F.when(valid, F.max("lu").over(wu)).otherwise(F.max("ll").over(wu)).alias("last_line"),
-            F.sum("bn").over(wu).alias("n_lines"),
-            F.sum("brep").over(wu).alias("replayed_lines"),
+        return materialize(
+            b.select(
+                "upload_id",
+                "blk",
+                "q_off",
+                "start_carry",
+                enc.alias("encoding"),
+                F.when(valid, F.min("fu").over(wu)).otherwise(F.min("fl").over(wu)).alias("first_line"),
+                F.when(valid, F.max("lu").over(wu)).otherwise(F.max("ll").over(wu)).alias("last_line"),
+                F.sum("bn").over(wu).alias("n_lines"),
+                F.sum("brep").over(wu).alias("replayed_lines"),
+            )
         )
 
     @cached_property
@@ -208,7 +218,7 @@ class CsvUploads:
 
     @cached_property
     def _joined(self) -> DataFrame:
-        lines = self.line_facts.join(self.block_facts, ["upload_id", "blk"]).where(F.col("encoding").isNotNull())
+        lines = self._held_lines.join(self.block_facts, ["upload_id", "blk"]).where(F.col("encoding").isNotNull())
         decoded = F.when(F.col("encoding") == "utf-8", F.col("raw").cast("string")).otherwise(
             F.decode("raw", "ISO-8859-1")
         )
@@ -234,7 +244,7 @@ class CsvUploads:
         t = F.when(F.col("line_no") == F.col("last_line"), rtrim_ws(t)).otherwise(t)
         starts = ((F.col("q_off") + F.col("q_local")) % 2) == 0
         local_start = F.when((F.col("q_off") % 2) == 0, F.col("last_even")).otherwise(F.col("last_odd"))
-        return materialize(
+        out = materialize(
             lines.select(
                 "upload_id",
                 "blk",
@@ -247,6 +257,8 @@ class CsvUploads:
                 unquoted_commas(t, ~starts).alias("commas"),
             )
         )
+        self._held_lines.unpersist()
+        return out
 
     @cached_property
     def bounds(self) -> DataFrame:
