@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ASKED = "chunk long, owner long, vals binary, counts binary"
 ANSWERED = "chunk long, vals binary"
@@ -31,12 +32,20 @@ class Chunks:
     rows: DataFrame
     owners: int
 
-    def ask(self, values: Callable[[pa.Table, np.ndarray], np.ndarray], known: DataFrame | None = None) -> DataFrame:
+    def ask(
+        self,
+        values: Callable[[pa.Table, np.ndarray], np.ndarray],
+        known: DataFrame | None = None,
+        recurring: Callable[[list[np.ndarray], list[np.ndarray]], list[np.ndarray]] | None = None,
+    ) -> DataFrame:
         """Values that recur, for each chunk that holds them.
 
         values(rows of a chunk, recurring values of the step before) returns the
-        chunk's values with repetitions.
+        chunk's values with repetitions.  recurring(values by chunk, counts by
+        chunk) marks, in one value range, those that recur; by default it sorts
+        them, which is exact.
         """
+        mark = recurring or sorted_repeats
         owners = self.owners
 
         def send(rows: pa.Table, before: np.ndarray) -> pa.Table:
@@ -58,9 +67,15 @@ class Chunks:
                 schema=_ASKED,
             )
 
-        return self.apply(send, ASKED, known).groupBy("owner").applyInArrow(_answer, ANSWERED)
+        def answer(asked: pa.Table) -> pa.Table:
+            parts = [np.frombuffer(x, np.uint64) for x in asked["vals"].to_pylist()]
+            marks = mark(parts, [np.frombuffer(x, np.uint8) for x in asked["counts"].to_pylist()])
+            kept = [x[again].tobytes() for x, again in zip(parts, marks, strict=True)]
+            return pa.table([asked["chunk"], pa.array(kept, pa.binary())], schema=_ANSWERED)
 
-    def apply(self, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, known: DataFrame | None = None) -> DataFrame:
+        return self.apply(send, ASKED, known).groupBy("owner").applyInArrow(answer, ANSWERED)
+
+    def apply(self, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: str | StructType, known: DataFrame | None = None) -> DataFrame:
         """function(rows of a chunk, its recurring values) for every chunk."""
         if known is None:
             return self.rows.groupBy("chunk").applyInArrow(lambda rows: function(rows, np.zeros(0, np.uint64)), schema)
@@ -69,7 +84,11 @@ class Chunks:
             parts = [np.frombuffer(x, np.uint64) for x in answers["vals"].to_pylist()]
             return function(rows, np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64))
 
-        return self.rows.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(joined, schema)
+        return self.cogrouped(joined, schema, known)
+
+    def cogrouped(self, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType, other: DataFrame) -> DataFrame:
+        """function(rows of a chunk, rows of other with that chunk number) for every chunk."""
+        return self.rows.groupBy("chunk").cogroup(other.groupBy("chunk")).applyInArrow(function, schema)
 
 
 def deal(docs: DataFrame, text: str = "text", chunk_mb: int = 4) -> Chunks:
@@ -91,17 +110,13 @@ def has(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """Add up the counts of a value range and return to each chunk its recurring values."""
-    parts = [np.frombuffer(x, np.uint64) for x in asked["vals"].to_pylist()]
+def sorted_repeats(parts: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
+    """Exactly those values that have a count over one or are in two chunks."""
     values = np.concatenate(parts)
-    counts = np.concatenate([np.frombuffer(x, np.uint8) for x in asked["counts"].to_pylist()])
     order = np.argsort(values)
     ordered = values[order]
     again = ordered[1:] == ordered[:-1]
-    recurs = counts > 1
+    recurs = np.concatenate(counts) > 1
     recurs[order[1:][again]] = True
     recurs[order[:-1][again]] = True
-    ends = np.cumsum([len(x) for x in parts])
-    kept = [x[recurs[end - len(x) : end]].tobytes() for x, end in zip(parts, ends, strict=True)]
-    return pa.table([asked["chunk"], pa.array(kept, pa.binary())], schema=_ANSWERED)
+    return np.split(recurs, np.cumsum([len(x) for x in parts])[:-1])

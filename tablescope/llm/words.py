@@ -104,9 +104,10 @@ def stripped(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return np.where(full, solid[first], starts), np.where(full, solid[last - 1] + 1, starts)
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of every range."""
-    return _ranges(_BYTE[data], starts, ends)
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of the bytes of every range; each seed gives an independent one."""
+    table = mix(_BYTE + np.uint64(seed)) if seed else _BYTE
+    return _ranges(table[data], starts, ends)
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
