@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 ASKED = "chunk long, owner long, vals binary, counts binary"
-ANSWERED = "chunk long, vals binary"
+ANSWERED = "chunk long, vals binary, totals binary"
 _ASKED = pa.schema([("chunk", pa.int64()), ("owner", pa.int64()), ("vals", pa.binary()), ("counts", pa.binary())])
-_ANSWERED = pa.schema([("chunk", pa.int64()), ("vals", pa.binary())])
+_ANSWERED = pa.schema([("chunk", pa.int64()), ("vals", pa.binary()), ("totals", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Chunks:
         values(rows of a chunk, recurring values of the step before) returns the
         chunk's values with repetitions.  recurring(values by chunk, counts by
         chunk) marks, in one value range, those that recur; by default it sorts
-        them, which is exact.
+        them, which is exact.  Marks that are numbers are returned as totals (uint32).
         """
         mark = recurring or sorted_repeats
         owners = self.owners
@@ -70,8 +70,9 @@ class Chunks:
         def answer(asked: pa.Table) -> pa.Table:
             parts = [np.frombuffer(x, np.uint64) for x in asked["vals"].to_pylist()]
             marks = mark(parts, [np.frombuffer(x, np.uint8) for x in asked["counts"].to_pylist()])
-            kept = [x[again].tobytes() for x, again in zip(parts, marks, strict=True)]
-            return pa.table([asked["chunk"], pa.array(kept, pa.binary())], schema=_ANSWERED)
+            kept = [x[again > 0].tobytes() for x, again in zip(parts, marks, strict=True)]
+            totals = [None if again.dtype == bool else again[again > 0].astype(np.uint32).tobytes() for again in marks]
+            return pa.table([asked["chunk"], pa.array(kept, pa.binary()), pa.array(totals, pa.binary())], schema=_ANSWERED)
 
         return self.apply(send, ASKED, known).groupBy("owner").applyInArrow(answer, ANSWERED)
 
@@ -120,3 +121,11 @@ def sorted_repeats(parts: list[np.ndarray], counts: list[np.ndarray]) -> list[np
     recurs[order[1:][again]] = True
     recurs[order[:-1][again]] = True
     return np.split(recurs, np.cumsum([len(x) for x in parts])[:-1])
+
+
+def sorted_totals(parts: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
+    """How often every value that recurs is there (up to 255 in each chunk), and 0 for the others."""
+    values, place = np.unique(np.concatenate(parts), return_inverse=True)
+    totals = np.bincount(place, weights=np.concatenate(counts), minlength=len(values)).astype(np.int64)
+    totals[totals == 1] = 0
+    return np.split(totals[place], np.cumsum([len(x) for x in parts])[:-1])
