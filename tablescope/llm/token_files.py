@@ -41,8 +41,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: bytes, end_id: int) -> N
         end = np.uint32(end_id).tobytes()
         start = 0
 
+        opens = np.zeros(max(library.get_vocab().values()) + 1, bool)
+        opens[[i for token, i in library.get_vocab().items() if token.startswith("Ġ")]] = True  # how byte-level vocabularies write a space
+
         def packed(texts: list[str]) -> list[bytes]:
-            return [np.array(x.ids, np.uint32).tobytes() for x in library.encode_batch(texts, add_special_tokens=False)]
+            return [np.array(x.ids, np.uint32).tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+        def after_spaces(words: list[str]) -> list[bytes]:
+            """Ids of each word with a space before it, encoded as one text and cut where tokens begin with a space."""
+            ids = np.array(library.encode_batch_fast(["".join([" " + x for x in words])], add_special_tokens=False)[0].ids, np.uint32)
+            cuts = np.flatnonzero(opens[ids]).tolist()
+            if len(cuts) != len(words):
+                return packed([" " + x for x in words])
+            flat = ids.tobytes()
+            return [flat[4 * a : 4 * b] for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True)]
 
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
@@ -53,7 +65,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: bytes, end_id: int) -> N
                 if len(known) > REMEMBERED:
                     known = {}
                 new = list({x for own in words if own for x in own[1:] if x not in known})
-                known.update(zip(new, packed([" " + x for x in new]), strict=True))
+                if new:
+                    known.update(zip(new, after_spaces(new), strict=True))
                 first = packed([text if own is None else own[0] for text, own in zip(texts, words, strict=True)])
                 ids = [b"".join([a, *map(known.__getitem__, own[1:] if own else ()), end]) for a, own in zip(first, words, strict=True)]
                 ends = np.cumsum([0, *[len(x) // 4 for x in ids]])
