@@ -73,7 +73,7 @@ class Lexicon:
             for node, edits, depth in states:
                 for other, child in self.children[node].items():
                     if other == letter:
-                        after.add((child, edits, depth + 1))
+                        after.add((child, edits, depth + (letter != END)))
                     elif node and not edits and END not in (other, letter):
                         after.add((child, 1, depth + 1))
                 if node and not edits and letter != END:
