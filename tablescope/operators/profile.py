@@ -106,9 +106,6 @@ def statistics_kind(features: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFr
 
 
 MEDIAN_BUCKETS = 100
-# Columns with at most this many distinct numbers take their exact median in one
-# aggregation buffer (bounded by this count); larger ones use the bucketed search.
-MEDIAN_BUFFER_VALUES = 1_000_000
 
 
 def exact_medians(freq: DataFrame, keys: Sequence[str] = UPLOAD, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
@@ -149,31 +146,11 @@ def exact_medians(freq: DataFrame, keys: Sequence[str] = UPLOAD, buckets: int =
     return lo_v.join(hi_v, col_key).select(*col_key, ((F.col("lo_v") + F.col("hi_v")) / 2).alias("median"))
 
 
-def medians(freq: DataFrame, keys: Sequence[str] = UPLOAD, buffer_values: int = MEDIAN_BUFFER_VALUES) -> DataFrame:
-    """keys, column_name, median (exact) of every column with numbers.
-
-    A column with few distinct numbers is done in one aggregation buffer
-    (``percentile`` weighted by the value counts, whose buffer holds the column's
-    distinct values); the others by ``exact_medians``, which never gathers a
-    column.  Whether any column is large is decided from one small aggregate.
-    """
-    keys = list(keys)
-    col_key = keys + ["column_name"]
-    nums = freq.where(F.col("num").isNotNull())
-    sizes = nums.groupBy(*col_key).agg(F.count("*").alias("_nd"))
-    large = sizes.where(F.col("_nd") > buffer_values).select(*col_key)
-    small_nums = nums.join(large, col_key, "left_anti")
-    small = small_nums.groupBy(*col_key).agg(F.percentile(F.col("num"), F.lit(0.5), F.col("c")).alias("median"))
-    if large.limit(1).count() == 0:
-        return small
-    return small.unionByName(exact_medians(nums.join(large, col_key, "left_semi"), keys))
-
-
 def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
     """keys, column_name, n_values, mean, median, std, min, max over the numbers of
     every column that has at least one (booleans as 1/0).
 
-    The median is exact (see ``medians``); std is the sample standard
+    The median is exact (see ``exact_medians``); std is the sample standard
     deviation (null for a single value), computed around the mean in a second
     pass over the distinct values for accuracy.
     """
@@ -190,7 +167,7 @@ def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
         .groupBy(*keys, "column_name")
         .agg(F.sum(F.col("c") * (F.col("num") - F.col("mean")) ** 2).alias("_ss"))
     )
-    return first.join(dev, keys + ["column_name"]).join(medians(freq, keys), keys + ["column_name"]).select(
+    return first.join(dev, keys + ["column_name"]).join(exact_medians(freq, keys), keys + ["column_name"]).select(
         *keys,
         "column_name",
         F.col("n_values").cast("long").alias("n_values"),
@@ -259,10 +236,11 @@ def category_counts(cells: DataFrame, columns: DataFrame, keys: Sequence[str] =
 
     category is the whole cell text (null becomes 'Unknown' and merges with a
     literal 'Unknown'); value is the row count as a double; first_seen the
-    smallest row key holding it.  Values are not split into words.
+    smallest row key holding it.  Values are not split into words.  Rows are counted
+    before the columns are chosen, so only counts are joined.
     """
     keys = list(keys)
-    sel = cells.join(columns.select(*keys, "column_name"), keys + ["column_name"], "left_semi")
-    return sel.groupBy(*keys, "column_name", F.coalesce(F.col("text"), F.lit("Unknown")).alias("category")).agg(
+    counts = cells.groupBy(*keys, "column_name", F.coalesce(F.col("text"), F.lit("Unknown")).alias("category")).agg(
         F.count("*").cast("double").alias("value"), F.min(row_key).alias("first_seen")
     )
+    return counts.join(columns.select(*keys, "column_name"), keys + ["column_name"], "left_semi")

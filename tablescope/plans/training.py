@@ -137,10 +137,10 @@ def stratified_split(training: DataFrame, test_share: float = TEST_SHARE, seed:
     return ranked.select("upload_id", "column_name", "label", side.alias("side"))
 
 
-def fit_type_model(train: DataFrame, max_iter: int = 10, seed: int = MODEL_SEED) -> PipelineModel:
+def fit_type_model(train: DataFrame, max_iter: int = 20, seed: int = MODEL_SEED) -> PipelineModel:
     """Four-class boosted trees on the four column features."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=3, seed=seed)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, seed=seed)
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", predictionCol="prediction")
     return Pipeline(stages=[assembler, ovr]).fit(train.withColumn("label", F.col("label").cast("double")))
 
@@ -221,7 +221,7 @@ class TrainingRun:
     """One run of the training job over a table folder; ``model_path`` is where the
     published model lives (kept untouched when the gate fails)."""
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str, max_iter: int = 10):
+    def __init__(self, spark: SparkSession, folder: str, model_path: str, max_iter: int = 20):
         self.spark = spark
         self.corpus = Corpus.load(spark, folder)
         self.model_path = model_path
@@ -242,12 +242,7 @@ class TrainingRun:
     @cached_property
     def evaluated(self) -> DataFrame:
         test = self.labelled.where(F.col("side") == "test")
-        try:
-            return materialize(
-                predict(self.model, test).select("upload_id", "column_name", "label", F.col("type_code").alias("prediction"))
-            )
-        except Exception:  # evaluation failure scores as accuracy 0
-            return self.spark.createDataFrame([], "upload_id long, column_name string, label int, prediction int")
+        return materialize(predict(self.model, test).select("upload_id", "column_name", "label", F.col("type_code").alias("prediction")))
 
     @cached_property
     def accuracy(self) -> DataFrame:

@@ -15,6 +15,7 @@ downstream is ordinary DataFrame work.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import re
@@ -89,37 +90,47 @@ def parse_body(body: str | None):
             parse_constant=_reject_constant,
             object_pairs_hook=dict,
         )
-    except ValueError:
+        _compact(doc)  # written again for nested cells, which takes more stack than reading
+    except (ValueError, RecursionError):
         return False, []
     if not isinstance(doc, list) or not all(isinstance(o, dict) for o in doc):
         return False, []
     return True, doc
 
 
-def _parse_batches(batches):
+def _storable(text: str | None) -> str | None:
+    """Text that can be encoded: half of an escaped surrogate pair becomes the replacement character."""
+    if text is None or text.isascii():
+        return text
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _file_rows(uid, body):
+    """Rows of one file, in the order of PARSED_SCHEMA; nesting too deep to read rejects the file."""
+    ok, objs = parse_body(body)
+    order: dict[str, int] = {}
+    present: dict[str, int] = {}
+    for o in objs:
+        for k in o:
+            order.setdefault(k, len(order))
+            present[k] = present.get(k, 0) + 1
+    yield uid, "file", None, None, None, None, None, None, len(objs), ok, len(order)
+    for k, i in order.items():
+        yield uid, "key", None, i, _storable(k), None, None, present[k], len(objs), ok, None
+    for r, o in enumerate(objs):
+        for k, i in order.items():
+            text, number = cell_of(o.get(k))
+            yield uid, "cell", r, i, _storable(k), _storable(text), number, None, None, ok, None
+
+
+def _parse_batches(batches, size: int = 50_000):
+    """Parse files one by one and yield their rows in pieces of at most size."""
     cols = ["upload_id", "kind", "row_index", "ordinal", "column_name", "text", "number", "n_present", "n_objects", "accepted", "n_keys"]
+    types = {"row_index": "Int64", "ordinal": "Int32", "n_present": "Int64", "n_objects": "Int64", "n_keys": "Int32"}
     for pdf in batches:
-        out = []
-        for uid, body in zip(pdf["upload_id"], pdf["body"]):
-            ok, objs = parse_body(body)
-            order: dict[str, int] = {}
-            present: dict[str, int] = {}
-            for o in objs:
-                for k in o:
-                    if k not in order:
-                        order[k] = len(order)
-                    present[k] = present.get(k, 0) + 1
-            out.append((uid, "file", None, None, None, None, None, None, len(objs), ok, len(order)))
-            if not ok:
-                continue
-            for k, i in order.items():
-                out.append((uid, "key", None, i, k, None, None, present[k], len(objs), ok, None))
-            for r, o in enumerate(objs):
-                for k, i in order.items():
-                    text, number = cell_of(o.get(k))
-                    out.append((uid, "cell", r, i, k, text, number, None, None, ok, None))
-        frame = pd.DataFrame(out, columns=cols)
-        yield frame.astype({"row_index": "Int64", "ordinal": "Int32", "n_present": "Int64", "n_objects": "Int64", "n_keys": "Int32"})
+        rows = itertools.chain.from_iterable(_file_rows(uid, body) for uid, body in zip(pdf["upload_id"], pdf["body"]))
+        while piece := list(itertools.islice(rows, size)):
+            yield pd.DataFrame(piece, columns=cols).astype(types)
 
 
 class JsonUploads:

@@ -3,7 +3,7 @@
 import math
 import re
 
-from conftest import lines_df, uploads_df
+from upload_rows import lines_df, uploads_df
 
 from tablescope.functions.text import WHITESPACE
 from tablescope.sources.csv_files import CsvUploads

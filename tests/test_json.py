@@ -2,7 +2,7 @@
 
 import datetime
 
-from conftest import uploads_df
+from upload_rows import uploads_df
 
 from tablescope.sources.json_files import JsonUploads, cell_of, parse_body
 
@@ -56,3 +56,13 @@ def test_cells_and_columns(spark):
     st = {r["upload_id"]: r["status"] for r in j.status.collect()}
     assert st == {1: "loaded", 2: "rejected", 3: "empty"}
     assert datetime is not None
+
+
+def test_deep_nesting_and_half_surrogates_stay_in_their_file(spark):
+    """Deliberately broken bodies, made up for this test."""
+    from tablescope.sources.json_files import JsonUploads
+
+    bodies = [(1, '[{"a":' + "[" * 50_000 + "]" * 50_000 + "}]"), (2, '[{"a":"x\\ud800y"}]'), (3, '[{"a":1}]')]
+    parse = JsonUploads(None, spark.createDataFrame(bodies, "upload_id long, body string"), upload_ids=spark.createDataFrame([(1,), (2,), (3,)], "upload_id long"))
+    assert {r["upload_id"]: r["text"] for r in parse.cells.collect()} == {2: "x\ufffdy", 3: "1"}
+    assert {r["upload_id"]: r["status"] for r in parse.status.collect()} == {1: "rejected", 2: "loaded", 3: "loaded"}

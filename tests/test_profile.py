@@ -152,13 +152,3 @@ def test_exact_median_against_sorting(spark):
     cells = spark.createDataFrame(rows, CELLS)
     got = {r["column_name"]: r["median"] for r in exact_medians(frequencies(cells), buckets=10).collect()}
     assert got == truth
-
-
-def test_median_paths_agree(spark):
-    from tablescope.operators.profile import frequencies, medians
-
-    rows = [(1, i, 0, "a", str(v), float(v)) for i, v in enumerate([5, 1, 4, 2, 3, 3, 9, 0])]
-    freq = frequencies(spark.createDataFrame(rows, CELLS))
-    small = medians(freq).first()["median"]
-    large = medians(freq, buffer_values=2).first()["median"]
-    assert small == large == 3.0

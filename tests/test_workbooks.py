@@ -1,6 +1,6 @@
 """Workbook uploads from stored sheet cells."""
 
-from conftest import uploads_df
+from upload_rows import uploads_df
 
 from tablescope.sources.workbooks import WorkbookUploads
 
