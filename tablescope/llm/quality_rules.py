@@ -31,6 +31,10 @@ RULES: dict[str, tuple[Callable[[], Column], list[float]]] = {
 }
 
 
+#: Strata that get cutoffs of their own at most, those with the most labelled texts first; others are not cut.
+STRATA = 1_000
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value) with value computed once, also where body uses it for every element of an array."""
     return F.transform(F.array(value), body)[0]
@@ -121,6 +125,7 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.02,
     trial = measured.where(~base_failed()).join(good, "doc_id", "left_semi")
     counts = [F.array(*[F.count_if(share() > c) for c in cutoffs]).alias(name) for name, (share, cutoffs) in RULES.items()]
     tested = trial.groupBy("stratum").agg(F.count(F.lit(1)).alias("trials"), *counts)
+    tested = tested.orderBy(F.desc("trials"), "stratum").limit(STRATA)
     strata = tested.agg(F.count(F.lit(1)).alias("strata"))
     chosen = []
     for name, (_, cutoffs) in RULES.items():
@@ -132,14 +137,17 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.02,
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """measured with base_failed, and kept: neither the base rule nor a cutoff of its stratum rejects the text."""
+    """measured with base_failed, and kept: neither the base rule nor a cutoff of its stratum rejects the text.
+
+    cutoffs has at most STRATA rows, which are sent to every task; texts are not shuffled.
+    """
     limits = cutoffs.select(F.col("stratum").alias("of_stratum"), F.struct(*[F.col(name) for name in RULES]).alias("cutoffs"))
     rejected = [F.coalesce(share() > F.col("cutoffs")[name], F.lit(False)) for name, (share, _) in RULES.items()]
     failed = base_failed()
     kept = ~failed
     for rule in rejected:
         kept &= ~rule
-    joined = measured.join(limits, F.col("stratum") == F.col("of_stratum"), "left")
+    joined = measured.join(F.broadcast(limits), F.col("stratum") == F.col("of_stratum"), "left")
     return joined.select(*[measured[c] for c in measured.columns], failed.alias("base_failed"), kept.alias("kept"))
 
 
