@@ -21,7 +21,6 @@ LOWER[65:91] += 32
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -34,20 +33,28 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
 
-def _scales(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, at least n of each."""
-    if len(_powers["up"]) < n:
-        size = max(n, 1 << 21)
-        for name, base in (("up", _BASE), ("down", _INVERSE)):
-            factors = np.full(size, base)
-            factors[0] = 1
-            _powers[name] = np.cumprod(factors, dtype=np.uint64)
-    return _powers["up"], _powers["down"]
+class _Scales:
+    """Powers of the hash base and of its inverse.  They are not sent with tasks, which make their own."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return _Scales, ()
+
+    def of(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """At least n powers of each."""
+        if len(self.up) < n:
+            self.up, self.down = (np.cumprod(np.append(np.uint64(1), np.full(max(n, 1 << 21) - 1, base)), dtype=np.uint64) for base in (_BASE, _INVERSE))
+        return self.up, self.down
+
+
+_scales = _Scales()
 
 
 def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of values[start:end] for every pair, from one running sum."""
-    up, down = _scales(len(values) + 1)
+    up, down = _scales.of(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
