@@ -1,10 +1,9 @@
 """Scoring texts with a two-word language model that is as large as its corpus.
 
 The model is a trie of contexts and the words that follow them, cut into parts by
-context.  A part is one row of compact binary levels: sorted context keys, monotone
-pointers to their successors in Elias-Fano form, successors relative to their
-context, and one-byte codes of smoothed probabilities.  Readers map the levels as
-arrays without unpacking rows.  No task or machine holds the whole model: chunks of
+context.  A part has compact levels: sorted context keys, monotone pointers to their
+successors in Elias-Fano form, successors relative to their context, and one-byte
+codes of smoothed probabilities.  No task or machine holds the whole model: chunks of
 texts send their distinct word pairs to the parts that know them and get codes back.
 
 A pair's probability is ``share * count(context, word) / count(context)
@@ -33,7 +32,6 @@ SPLIT_CONTEXT = 500_000
 LOWEST = -10.0
 
 PAIRS = "chunk long, owner long, contexts binary, seen binary, sizes binary, successors binary, counts binary"
-MODEL = "owner long, contexts binary, low binary, high binary, low_bits int, successors binary, codes binary"
 
 
 class Pointers(NamedTuple):
@@ -57,6 +55,15 @@ class Pointers(NamedTuple):
         return (high << self.low_bits) + (low.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
 
 
+class Part(NamedTuple):
+    """Two levels of the trie: contexts, and the successors that the pointers give to each."""
+
+    contexts: np.ndarray
+    pointers: Pointers
+    successors: np.ndarray
+    codes: np.ndarray
+
+
 def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of a chunk, and the number of tokens of each text."""
     found, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -153,50 +160,46 @@ def word_pairs(texts: DataFrame, counts: DataFrame, owners: int) -> DataFrame:
     return texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(send, PAIRS)
 
 
-def build_model(pairs: DataFrame, share: float = 0.4) -> DataFrame:
-    """The trie, one row for each part: contexts, pointers, successors and codes of their probabilities."""
-
-    def build(rows: pa.Table) -> pa.Table:
-        contexts, sizes = _joined(rows["contexts"], np.uint64), _joined(rows["sizes"], np.uint32)
-        seen, counts = _joined(rows["seen"], np.int64), _joined(rows["counts"], np.uint32)
-        keys, context = np.unique(contexts, return_inverse=True)
-        often = np.zeros(len(keys), np.int64)
-        often[context] = seen
-        pair = np.repeat(context, sizes).astype(np.uint64) << np.uint64(32) | _joined(rows["successors"], np.uint32)
-        learned = counts > 0
-        pairs, place = np.unique(pair[learned], return_inverse=True)
-        total = np.bincount(place, weights=counts[learned], minlength=len(pairs))
-        owner = (pairs >> np.uint64(32)).astype(np.int64)
-        level = np.log10(share * total / np.maximum(1, often[owner]))
-        codes = np.clip(np.rint(255 - level * 254 / LOWEST), 1, 255).astype(np.uint8)
-        pointers = Pointers.pack(np.searchsorted(owner, np.arange(len(keys) + 1)))
-        successors = pairs.astype(np.uint32)
-        row = [rows["owner"][0].as_py(), keys.tobytes(), *pointers, successors.tobytes(), codes.tobytes()]
-        names = ["owner", "contexts", "low", "high", "low_bits", "successors", "codes"]
-        return pa.table([pa.array([x], pa.int32() if name == "low_bits" else None) for name, x in zip(names, row, strict=True)], names)
-
-    return pairs.groupBy("owner").applyInArrow(build, MODEL)
-
-
-def look_up(pairs: DataFrame, model: DataFrame) -> DataFrame:
-    """The code of every pair that a chunk sent, in its order."""
-
-    def find(asked: pa.Table, part: pa.Table) -> pa.Table:
-        part = part.to_pylist()[0]
-        keys, successors = np.frombuffer(part["contexts"], np.uint64), np.frombuffer(part["successors"], np.uint32)
-        codes = np.append(np.frombuffer(part["codes"], np.uint8), np.uint8(0))
-        starts = Pointers(part["low"], part["high"], part["low_bits"]).unpack(len(keys) + 1)
-        level = np.repeat(np.arange(len(keys), dtype=np.uint64), np.diff(starts)) << np.uint64(32) | successors
+def build_part(rows: pa.Table, share: float) -> Part:
+    """One part of the trie, from the pairs that all chunks sent to its owner."""
+    contexts, sizes = _joined(rows["contexts"], np.uint64), _joined(rows["sizes"], np.uint32)
+    seen, counts = _joined(rows["seen"], np.int64), _joined(rows["counts"], np.uint32)
+    keys, context = np.unique(contexts, return_inverse=True)
+    often = np.zeros(len(keys), np.int64)
+    often[context] = seen
+    pair = np.repeat(context, sizes).astype(np.uint64) << np.uint64(32) | _joined(rows["successors"], np.uint32)
+    learned = counts > 0
+    pairs, place = np.unique(pair[learned], return_inverse=True)
+    total = np.bincount(place, weights=counts[learned], minlength=len(pairs))
+    owner = (pairs >> np.uint64(32)).astype(np.int64)
+    level = np.log10(share * total / np.maximum(1, often[owner]))
+    codes = np.clip(np.rint(255 - level * 254 / LOWEST), 1, 255).astype(np.uint8)
+    pointers = Pointers.pack(np.searchsorted(owner, np.arange(len(keys) + 1)))
+    return Part(keys, pointers, pairs.astype(np.uint32), codes)
+
+
+def look_up(pairs: DataFrame, share: float = 0.4) -> DataFrame:
+    """The code of every pair that a chunk sent, in its order.
+
+    Each part of the trie is built and asked in the task that its pairs are sent to,
+    so the model itself is never shuffled.
+    """
+
+    def find(asked: pa.Table) -> pa.Table:
+        part = build_part(asked, share)
+        codes = np.append(part.codes, np.uint8(0))
+        starts = part.pointers.unpack(len(part.contexts) + 1)
+        level = np.repeat(np.arange(len(part.contexts), dtype=np.uint64), np.diff(starts)) << np.uint64(32) | part.successors
         found = []
         for row in asked.select(["contexts", "sizes", "successors"]).to_pylist():
-            context = np.searchsorted(keys, np.frombuffer(row["contexts"], np.uint64)).astype(np.uint64)
+            context = np.searchsorted(part.contexts, np.frombuffer(row["contexts"], np.uint64)).astype(np.uint64)
             wanted = np.repeat(context, np.frombuffer(row["sizes"], np.uint32)) << np.uint64(32) | np.frombuffer(row["successors"], np.uint32)
             at = np.searchsorted(level, wanted)
             there = np.append(level, ~np.uint64(0))[at] == wanted
             found.append(np.where(there, codes[at], 0).astype(np.uint8).tobytes())
         return pa.table([asked["chunk"], asked["owner"], pa.array(found, pa.binary())], ["chunk", "owner", "codes"])
 
-    return pairs.groupBy("owner").cogroup(model.groupBy("owner")).applyInArrow(find, "chunk long, owner long, codes binary")
+    return pairs.groupBy("owner").applyInArrow(find, "chunk long, owner long, codes binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, share: float = 0.4) -> DataFrame:
@@ -212,7 +215,7 @@ def score_texts(docs: DataFrame, held_out: Column, share: float = 0.4) -> DataFr
     chunks = deal(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")))
     counts = word_counts(chunks.rows, chunks.owners)
     pairs = word_pairs(chunks.rows, counts, chunks.owners)
-    codes = look_up(pairs, build_model(pairs, share))
+    codes = look_up(pairs, share)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         corpus = answers.filter(pc.is_valid(answers["n_tokens"])).slice(0, 1).to_pylist()[0]
