@@ -91,9 +91,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     file = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long").alias("file")
     stored = spark.read.schema(spark.read.orc(path).schema).orc(path)
     files = stored.select(file, "n_tokens").groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    # One row of two numbers for each file: 16 MB for a million files.
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return stored.select("*", file).join(files, "file").select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids")
+    return stored.select("*", file).join(F.broadcast(files), "file").select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids")
 
 
 def token_file_index(spark: SparkSession, folder: str, tokenizers: str | None = None, end_id: int = 2) -> DataFrame:
