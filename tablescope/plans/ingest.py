@@ -19,48 +19,41 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.plans.analysis import TableProfile
 from tablescope.sources.catalog import UploadCatalog
 from tablescope.sources.csv_files import CsvUploads
-from tablescope.sources.tables import read_table, uploads_with_reader
+from tablescope.sources.tables import read_table, replace_uploads, stored_rows, uploads_with_reader
 
 STATUS_COLUMNS = ["upload_id", "status", "rows_kept", "rows_dropped", "n_columns", "replayed_lines"]
 
 
-def _overwrite_partitions(df: DataFrame, path: str, key: str = "upload_id") -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(path)
-    )
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at path, or no rows if nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def write_csv_import(parse: CsvUploads, out: str) -> DataFrame:
-    """Write the cells, quarantine and status of ``parse`` under ``out`` (per-upload
-    overwrite) and return the status rows."""
-    _overwrite_partitions(parse.cells, f"{out}/cells")
-    _overwrite_partitions(parse.dropped, f"{out}/quarantine")
-    status = parse.status.select(*STATUS_COLUMNS)
-    _overwrite_partitions(status, f"{out}/status")
-    return status
+def write_csv_import(parse: CsvUploads, touched: DataFrame, out: str) -> None:
+    """Replace the cells, quarantine and status of the touched uploads under ``out``."""
+    replace_uploads(parse.cells, touched, f"{out}/cells")
+    replace_uploads(parse.dropped, touched, f"{out}/quarantine")
+    replace_uploads(parse.status.select(*STATUS_COLUMNS), touched, f"{out}/status")
 
 
 def ingest_csv_uploads(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Whole import of every CSV upload; returns the status rows read back from ``out``."""
-    parse = CsvUploads(read_table(spark, folder, "uploads"), read_table(spark, folder, "csv_lines"))
-    write_csv_import(parse, out)
-    return spark.read.parquet(f"{out}/status").select(*STATUS_COLUMNS)
+    uploads = read_table(spark, folder, "uploads")
+    parse = CsvUploads(uploads, read_table(spark, folder, "csv_lines"))
+    write_csv_import(parse, uploads_with_reader(uploads, "csv"), out)
+    return stored_rows(spark, f"{out}/status").select(*STATUS_COLUMNS)
 
 
 def arrival_cutoffs(csv_lines: DataFrame, n_batches: int) -> list[_dt.datetime]:
@@ -82,6 +75,7 @@ class IncrementalCsvImport:
     """
 
     PROGRESS = "cutoff timestamp_ntz, batch string"
+    LINES = "upload_id long, line_no long, raw binary, arrived_at timestamp_ntz, batch string"
 
     def __init__(self, spark: SparkSession, uploads: DataFrame, csv_lines: DataFrame, state: str):
         self.spark = spark
@@ -105,10 +99,14 @@ class IncrementalCsvImport:
             f"{self.state}/lines/batch={batch_id}"
         )
         touched = batch.select("upload_id").distinct()
-        stored = self.spark.read.parquet(f"{self.state}/lines").join(touched, "upload_id", "left_semi")
+        # Lines of a batch that stopped before its commit arrive again in a later one.
+        done = _read_or_empty(self.spark, f"{self.state}/progress", self.PROGRESS).select("batch")
+        done = done.union(self.spark.createDataFrame([(batch_id,)], "batch string")).distinct()
+        stored = self.spark.read.schema(self.LINES).parquet(f"{self.state}/lines")
+        stored = stored.join(done, "batch", "left_semi").join(touched, "upload_id", "left_semi")
         ids = uploads_with_reader(self.uploads, "csv").join(touched, "upload_id", "left_semi")
         parse = CsvUploads(self.uploads, stored.drop("batch"), upload_ids=ids)
-        write_csv_import(parse, f"{self.state}/import")
+        write_csv_import(parse, ids, f"{self.state}/import")
         if stop_before_commit:
             return
         self.spark.createDataFrame([(until, batch_id)], self.PROGRESS).write.mode("append").parquet(f"{self.state}/progress")
@@ -118,7 +116,7 @@ class IncrementalCsvImport:
         written = _read_or_empty(
             self.spark, f"{self.state}/import/status",
             "status string, rows_kept long, rows_dropped long, n_columns int, replayed_lines long, upload_id long",
-        )
+        ).where(F.col("status").isNotNull())
         ids = uploads_with_reader(self.uploads, "csv")
         return ids.join(written, "upload_id", "left").select(
             "upload_id",
@@ -183,15 +181,7 @@ def incremental_catalog_profile(spark: SparkSession, folder: str, state: str, n_
         seen_uploads = uploads.where(F.col("received_at") <= F.lit(until)).join(touched, "upload_id", "left_semi")
         cat = UploadCatalog(seen_uploads, seen_lines, bodies, sheets)
         feats = TableProfile(cat.cells).features.select(*PROFILE_COLUMNS)
-        # Uploads touched but now yielding no columns lose their old rows too.
-        gone = touched.join(feats.select("upload_id").distinct(), "upload_id", "left_anti")
-        _overwrite_partitions(feats, f"{state}/profile")
-        if gone.limit(1).count():
-            placeholder = gone.select(
-                "upload_id", F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("long").alias("n_non_null"),
-                *[F.lit(None).cast("double").alias(c) for c in PROFILE_COLUMNS[3:]],
-            )
-            _overwrite_partitions(placeholder, f"{state}/profile")
+        replace_uploads(feats, touched, f"{state}/profile")
         if commit:
             spark.createDataFrame([(until,)], progress_schema).write.mode("append").parquet(f"{state}/progress")
 
@@ -199,8 +189,7 @@ def incremental_catalog_profile(spark: SparkSession, folder: str, state: str, n_
         if i == len(cuts) // 2:
             run(cut, commit=False)
         run(cut)
-    prof = spark.read.parquet(f"{state}/profile")
-    return prof.where(F.col("column_name").isNotNull()).select(*PROFILE_COLUMNS)
+    return stored_rows(spark, f"{state}/profile").select(*PROFILE_COLUMNS)
 
 
 UPSERT_COLUMNS = ["upload_id", "column_name", "semantic_type", "kind", "n_non_null", "unique_ratio"]
@@ -211,8 +200,8 @@ def upsert_column_profiles(spark: SparkSession, folder: str, state: str, n_batch
 
     A batch re-analyses its uploads and replaces every stored row of those
     uploads -- columns that no longer exist disappear -- leaving other uploads
-    untouched.  The last batch re-analyses every upload once more, as a
-    re-import would, so replacement is exercised.  Returns the stored table.
+    untouched.  The uploads of the first batch are imported once more at the end,
+    which replaces their rows.  Returns the stored table.
     """
     cat_all = UploadCatalog.load(spark, folder)
     uploads = cat_all.uploads
@@ -220,7 +209,7 @@ def upsert_column_profiles(spark: SparkSession, folder: str, state: str, n_batch
     step = (hi - lo) / n_batches
     cuts = [lo + step * (i + 1) for i in range(n_batches - 1)] + [hi]
     path = f"{state}/column_profiles"
-    batches = [(prev_c, c) for prev_c, c in zip([None] + cuts[:-1], cuts)] + [(None, hi)]
+    batches = [(prev_c, c) for prev_c, c in zip([None] + cuts[:-1], cuts)] + [(None, cuts[0])]
     for lo_c, hi_c in batches:
         sel = uploads.where(F.col("received_at") <= F.lit(hi_c))
         if lo_c is not None:
@@ -233,5 +222,5 @@ def upsert_column_profiles(spark: SparkSession, folder: str, state: str, n_batch
             .join(p.features.select("upload_id", "column_name", "n_non_null", "unique_ratio"), ["upload_id", "column_name"])
             .select(*UPSERT_COLUMNS)
         )
-        _overwrite_partitions(rows, path)
-    return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+        replace_uploads(rows, sel, path)
+    return stored_rows(spark, path).select(*UPSERT_COLUMNS)

@@ -28,3 +28,20 @@ def upload_readers(uploads: DataFrame) -> DataFrame:
 def uploads_with_reader(uploads: DataFrame, reader: str) -> DataFrame:
     """Ids of the uploads that a given reader handles."""
     return upload_readers(uploads).where(F.col("reader") == reader).select("upload_id")
+
+
+def replace_uploads(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace what the table at path holds of all touched uploads with rows.
+
+    Only the partitions of these uploads are overwritten, so a repeated call changes
+    nothing.  Each upload also gets one row that is null but for its id: it clears
+    uploads that have lost all their rows, and ``stored_rows`` leaves it out.
+    """
+    marked = rows.unionByName(touched.select("upload_id").distinct(), allowMissingColumns=True)
+    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_id").parquet(path)
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table that ``replace_uploads`` keeps."""
+    stored = spark.read.parquet(path)
+    return stored.dropna("all", subset=[c for c in stored.columns if c != "upload_id"]).withColumn("upload_id", F.col("upload_id").cast("long"))

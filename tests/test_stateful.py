@@ -1,6 +1,7 @@
 """Incremental, restarted and streamed jobs end equal to one whole batch run;
 exports read back as the rows they wrote."""
 
+import datetime
 import json
 import os
 
@@ -11,7 +12,9 @@ from tablescope.plans import catalog_jobs as cj
 from tablescope.plans import export as ex
 from tablescope.plans import ingest
 from tablescope.sources.catalog import UploadCatalog
+from tablescope.sources.tables import stored_rows
 from tablescope.streaming import csv_stream
+from upload_rows import LINES_SCHEMA, uploads_df
 
 
 @pytest.fixture(scope="module")
@@ -28,12 +31,32 @@ def test_restarted_import_equals_whole_import(spark, folder, tmp_path):
     inc = ingest.incremental_ingest_restart(spark, folder, str(tmp_path / "inc"), n_batches=3)
     cols = ["upload_id", "status", "rows_kept", "rows_dropped", "n_columns", "replayed_lines"]
     assert _rows(inc, cols) == _rows(whole, cols)
-    cells_whole = spark.read.parquet(str(tmp_path / "whole/cells"))
-    cells_inc = spark.read.parquet(str(tmp_path / "inc/import/cells"))
+    cells_whole = stored_rows(spark, str(tmp_path / "whole/cells"))
+    cells_inc = stored_rows(spark, str(tmp_path / "inc/import/cells"))
     cc = ["upload_id", "row_index", "ordinal", "column_name", "text", "number"]
     assert _rows(cells_inc, cc) == _rows(cells_whole, cc)
 
 
+def test_late_invalid_byte_clears_an_upload(spark, tmp_path):
+    """A file that becomes unreadable loses its rows, and a stopped batch is not read beside its successor."""
+    uploads = uploads_df(spark, [(1, "a.csv"), (2, "b.csv"), (3, "no_lines.csv")])
+    first, late = datetime.datetime(2026, 1, 2), datetime.datetime(2026, 1, 3)
+    lines = spark.createDataFrame(
+        [(1, 0, b"x,y", first), (1, 1, b"1,2", first), (1, 2, b"3", first), (1, 3, b"\xff,4", late), (2, 0, b"z", first), (2, 1, b"5", late)],
+        LINES_SCHEMA,
+    )
+    state = str(tmp_path / "s")
+    job = ingest.IncrementalCsvImport(spark, uploads, lines, state)
+    job.run(first + datetime.timedelta(hours=1), stop_before_commit=True)
+    job.run(first)
+    assert {r["upload_id"] for r in stored_rows(spark, f"{state}/import/cells").collect()} == {1}
+    job.run(late)
+    status = {r["upload_id"]: (r["status"], r["replayed_lines"]) for r in job.status().collect()}
+    assert status == {1: ("rejected", 0), 2: ("loaded", 0), 3: ("empty", 0)}
+    assert {r["upload_id"] for r in stored_rows(spark, f"{state}/import/cells").collect()} == {2}
+    assert stored_rows(spark, f"{state}/import/quarantine").count() == 0
+
+
 def test_incremental_profile_equals_full_profile(spark, folder, tmp_path):
     inc = ingest.incremental_catalog_profile(spark, folder, str(tmp_path / "p"), n_batches=3)
     full = cj.column_features(spark, folder)
@@ -43,7 +66,8 @@ def test_incremental_profile_equals_full_profile(spark, folder, tmp_path):
 
 def test_upsert_equals_full_computation(spark, folder, tmp_path):
     got = ingest.upsert_column_profiles(spark, folder, str(tmp_path / "u"))
-    assert got.count() == cj.column_features(spark, folder).count()
+    cols = ["upload_id", "column_name", "n_non_null", "unique_ratio"]
+    assert _rows(got, cols) == _rows(cj.column_features(spark, folder), cols)
 
 
 def test_stream_equals_batch(spark, folder, tmp_path):
