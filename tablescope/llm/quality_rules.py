@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs keep false rejections under a stated limit.
 
 Each rule rejects texts with a share (of symbols, repeated words, repeated lines,
-capitals) over a cutoff.  Labelled texts choose the cutoffs, by stratum: from the
-laxest on, a cutoff is accepted while an exact binomial test shows that it rejects
-less than the allowed part of good texts.  The first cutoff that fails ends the
-sequence, which needs no correction for the number of cutoffs; the error level and
-the limit are divided by the number of rules, and the error level by the number of
-strata too.  Everything is DataFrame expressions; arrays of a text's words stay in
-its row, so nothing is shuffled but one row of counts for each stratum and task.
+capitals) over a cutoff.  The cutoffs of all rules tighten together, in one sequence
+of sets in which each rejects all that the one before rejects.  Labelled texts choose
+the set, by stratum: from the laxest on, a set is accepted while an exact binomial
+test shows that it rejects less than the allowed part of good texts.  The first set
+that fails ends the sequence, which needs no correction for the number of sets or
+rules.  A stratum whose labels are too few to show this gets the set that the labels
+of all strata together accept.  Everything is DataFrame expressions; arrays of a
+text's words stay in its row, so nothing is shuffled but one row of counts for each
+stratum and task.
 """
 
 from __future__ import annotations
@@ -30,8 +32,11 @@ RULES: dict[str, tuple[Callable[[], Column], list[float]]] = {
     "capitals": (lambda: F.col("n_capitals") / F.col("word_chars"), [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2]),
 }
 
+_STEPS = max(len(cutoffs) for _, cutoffs in RULES.values())
+#: Sets of one cutoff for each rule, from the laxest to the strictest; rules with fewer cutoffs keep some for several steps.
+SEQUENCE = [{name: cutoffs[(step * len(cutoffs) - 1) // _STEPS] for name, (_, cutoffs) in RULES.items()} for step in range(1, _STEPS + 1)]
 
-#: Strata that get cutoffs of their own at most, those with the most labelled texts first; others are not cut.
+#: Strata that get cutoffs of their own at most, those with the most labelled texts first.
 STRATA = 1_000
 
 
@@ -113,41 +118,60 @@ def binomial_tail(hits: Column, trials: Column, share: float) -> Column:
     return F.aggregate(steps, F.struct(first.alias("term"), first.alias("total")), add, lambda state: state["total"])
 
 
+def _within(cutoffs: Callable[[str], Column]) -> Column:
+    """No rule's share is over the cutoff that is given for its name; a null cutoff rejects nothing."""
+    within = F.lit(True)
+    for name, (share, _) in RULES.items():
+        within &= ~F.coalesce(share() > cutoffs(name), F.lit(False))
+    return within
+
+
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.02, error: float = 0.05) -> DataFrame:
-    """For each stratum, the strictest cutoff of every rule that is shown to reject few good texts.
+    """The strictest cutoffs that are shown to reject few good texts, by stratum.
 
     measured has doc_id, stratum and MEASURES; labels has doc_id and quality (1 is
-    good).  With probability 1 - error, all rules together reject less than limit
-    of the good texts of every stratum.  A rule without an accepted cutoff has
-    null and rejects nothing.  Texts that fail the base rule take no part.
+    good).  The row with a null stratum has the cutoffs tested on the labels of all
+    strata together; they are meant for strata without a row of their own, which have
+    too few labels for a test.  With probability 1 - error, all rules together reject
+    less than limit of the good texts of every stratum that has a row, and the pooled
+    cutoffs less than limit of the good texts of all strata taken together, which is no
+    bound for a single one.  Where no set of cutoffs is accepted they are null and reject
+    nothing.  Texts that fail the base rule take no part.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     trial = measured.where(~base_failed()).join(good, "doc_id", "left_semi")
-    counts = [F.array(*[F.count_if(share() > c) for c in cutoffs]).alias(name) for name, (share, cutoffs) in RULES.items()]
-    tested = trial.groupBy("stratum").agg(F.count(F.lit(1)).alias("trials"), *counts)
-    tested = tested.orderBy(F.desc("trials"), "stratum").limit(STRATA)
-    strata = tested.agg(F.count(F.lit(1)).alias("strata"))
-    chosen = []
-    for name, (_, cutoffs) in RULES.items():
-        level = F.log(F.lit(error / len(RULES)) / F.col("strata"))
-        passed = F.transform(F.col(name), lambda hits: binomial_tail(hits, F.col("trials"), limit / len(RULES)) <= level)
-        accepted = F.coalesce(F.nullif(F.array_position(passed, False), F.lit(0)) - 1, F.lit(len(cutoffs)))
-        chosen.append(F.get(F.array(*map(F.lit, cutoffs)), accepted.cast("int") - 1).alias(name))
-    return tested.join(F.broadcast(strata)).select("stratum", *chosen)  # strata is one row
+    hits = [F.count_if(~_within(lambda name, step=step: F.lit(step[name]))) for step in SEQUENCE]
+    tested = materialize(trial.groupBy("stratum").agg(F.count(F.lit(1)).alias("trials"), F.array(*hits).alias("hits")))
+    pooled = [F.coalesce(F.sum(F.col("hits")[i]), F.lit(0)) for i in range(len(SEQUENCE))]
+    pool = tested.agg(F.lit(None).cast("string").alias("stratum"), F.coalesce(F.sum("trials"), F.lit(0)).alias("trials"), F.array(*pooled).alias("hits"))
+
+    def enough(level: float) -> Column:  # a set that rejects no good text would be accepted
+        return F.col("trials") * math.log1p(-limit) <= level
+
+    # The pool takes half of the error, and the strata share the other half.
+    level = math.log(error / 2)
+    own = tested.where(enough(level)).orderBy(F.desc("trials"), "stratum").limit(STRATA)
+    own_level = level - math.log(max(1, own.count()))
+
+    def strictest(counts: DataFrame, level: float) -> DataFrame:
+        passed = F.transform("hits", lambda hits: binomial_tail(hits, F.col("trials"), limit) <= level)
+        accepted = F.coalesce(F.nullif(F.array_position(passed, False), F.lit(0)) - 1, F.lit(len(SEQUENCE))).cast("int")
+        return counts.select("stratum", *[F.get(F.array(*[F.lit(step[name]) for step in SEQUENCE]), accepted - 1).alias(name) for name in RULES])
+
+    return strictest(own.where(enough(own_level)), own_level).union(strictest(pool, level))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """measured with base_failed, and kept: neither the base rule nor a cutoff of its stratum rejects the text.
+    """measured with base_failed, and kept: neither the base rule nor a cutoff rejects the text.
 
-    cutoffs has at most STRATA rows, which are sent to every task; texts are not shuffled.
+    Cutoffs are those of the text's stratum, or the pooled ones where it has none.
+    cutoffs has few rows, which are sent to every task; texts are not shuffled.
     """
-    limits = cutoffs.select(F.col("stratum").alias("of_stratum"), F.struct(*[F.col(name) for name in RULES]).alias("cutoffs"))
-    rejected = [F.coalesce(share() > F.col("cutoffs")[name], F.lit(False)) for name, (share, _) in RULES.items()]
+    limits = cutoffs.select(F.col("stratum").alias("of_stratum"), F.struct(*RULES).alias("cutoffs"))
+    pool = limits.where("of_stratum is null").select(F.col("cutoffs").alias("pooled"))
+    joined = measured.join(F.broadcast(limits), F.col("stratum") == F.col("of_stratum"), "left").join(F.broadcast(pool))
     failed = base_failed()
-    kept = ~failed
-    for rule in rejected:
-        kept &= ~rule
-    joined = measured.join(F.broadcast(limits), F.col("stratum") == F.col("of_stratum"), "left")
+    kept = ~failed & _within(lambda name: F.when(F.col("cutoffs").isNull(), F.col("pooled")[name]).otherwise(F.col("cutoffs")[name]))
     return joined.select(*[measured[c] for c in measured.columns], failed.alias("base_failed"), kept.alias("kept"))
 
 

@@ -216,6 +216,25 @@ def test_quality_measures_and_cutoffs(spark, docs, no_docs, rows):
     assert quality_rules.quality_verdicts(no_docs, labels, "chunk").count() == 0
 
 
+def test_strata_with_few_labels_get_pooled_cutoffs(spark):
+    """Made-up texts: plain ones, some with symbol junk, and one without words."""
+    plain, junk = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i} ####" for i in range(60))
+    few = [(i, plain, f"s{i % 10}") for i in range(300)]
+    odd = [(1000, junk, "s1"), (1001, junk, "unlabelled"), (1002, junk, None), (1003, "", "s1"), (1004, plain, "s1"), (1005, junk, "symbols")]
+    many = [(2000 + i, junk if i % 10 == 0 else plain, "symbols") for i in range(400)]
+    docs = spark.createDataFrame(few + odd + many, "doc_id long, text string, lang string")
+
+    def kept(labelled):
+        labels = spark.createDataFrame([(i, 1) for i, _, _ in labelled], "doc_id long, quality int")
+        return {r["doc_id"]: r["kept"] for r in quality_rules.quality_verdicts(docs, labels).collect()}
+
+    got = kept(few)
+    assert [got[i] for i, _, _ in odd] == [False, False, False, False, True, False]
+    assert all(got[i] for i, _, _ in few)
+    got = kept(many)  # good texts of this stratum have many symbols, so nothing may be rejected for them
+    assert all(got[i] for i, _, _ in many)
+
+
 def test_binomial_tail(spark):
     from math import comb
 
