@@ -235,6 +235,16 @@ def test_strata_with_few_labels_get_pooled_cutoffs(spark):
     assert all(got[i] for i, _, _ in many)
 
 
+def test_strata_beyond_the_cap_get_pooled_cutoffs(spark, monkeypatch):
+    """Made-up texts, plain or with symbol junk."""
+    monkeypatch.setattr(quality_rules, "STRATA", 1)
+    plain, junk = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i} ####" for i in range(60))
+    good = [(i, plain, "large" if i % 5 < 3 else "small") for i in range(3000)]
+    docs = spark.createDataFrame([*good, (5000, junk, "large"), (5001, junk, "small")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i, _, _ in good], "doc_id long, quality int")
+    assert {r["doc_id"] for r in quality_rules.quality_verdicts(docs, labels).where("not kept").collect()} == {5000, 5001}
+
+
 def test_binomial_tail(spark):
     from math import comb
 
