@@ -7,7 +7,8 @@ codes of smoothed probabilities.  No task or machine holds the whole model: chun
 texts send their distinct word pairs to the parts that know them and get codes back.
 
 A pair's probability is ``share * count(context, word) / count(context)
-+ (1 - share) * P(word)``; P(word) discounts each known word's count, and the mass
++ (1 - share) * P(word)``, or P(word) alone after a context that was never learned.
+P(word) discounts each known word's count, and the mass
 taken off is the probability of meeting a word that is not known.
 """
 
@@ -228,6 +229,8 @@ def score_texts(docs: DataFrame, held_out: Column, share: float = 0.4) -> DataFr
         together = np.where(codes > 0, 10 ** ((255 - codes) * LOWEST / 254), 0)
         first = np.cumsum(sizes) - sizes
         often = known[word]
+        context = np.roll(often, 1)  # a chunk's last token is END, which also comes before its first
+        backed_off = np.where(context > 0, 1 - share, 1.0) * single[word]
         return pa.table(
             [
                 rows["doc_id"],
@@ -236,7 +239,7 @@ def score_texts(docs: DataFrame, held_out: Column, share: float = 0.4) -> DataFr
                 np.add.reduceat((often > 0).astype(np.int64), first),
                 np.full(len(sizes), corpus["n_tokens"]),
                 np.add.reduceat(np.log10(often + 1.0), first) - sizes * np.log10(corpus["n_tokens"] + corpus["n_words"] + 1),
-                np.add.reduceat(np.log10(together[pair] + (1 - share) * single[word]), first),
+                np.add.reduceat(np.log10(together[pair] + backed_off), first),
             ],
             ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )

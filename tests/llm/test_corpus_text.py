@@ -151,6 +151,15 @@ def test_language_model_scores(spark, docs, no_docs, rows):
     assert language_model.score_texts(no_docs, F.lit(False)).count() == 0
 
 
+def test_words_after_unknown_words_have_their_full_probability(spark):
+    from pyspark.sql import functions as F
+
+    docs = spark.createDataFrame([(0, "a b b"), (1, "new b"), (2, "new new b")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") > 0).collect()}
+    discount = (2 + 1) / (2 + 2 * 1 + 2)  # two tokens were learned once, one twice
+    assert score[2] - score[1] == pytest.approx(np.log10(discount * 3 / 4))  # three distinct tokens of four
+
+
 def test_pointers_round_trip():
     for values in ([0], [0, 0, 0], [0, 1, 1, 900, 901], list(range(0, 10_000, 7))):
         assert language_model.Pointers.pack(np.array(values)).unpack(len(values)).tolist() == values
