@@ -6,9 +6,9 @@ variance on those rows).
 
 Plan: the selected columns' numbers are gathered per row (bounded by the table
 width), then each Arrow batch of rows is reduced on the executor with NumPy to
-k x k partial sums per table (count, sums, sums of squares and products, minima
-and maxima, all masked pairwise).  Only those partials are shuffled and added, so
-no pair of cells is ever emitted and the hot table is spread over all tasks.
+partial sums for every pair i <= j (count, sums, sums of squares and products, minima
+and maxima, all over the rows that have both).  Only those partials are shuffled and
+added, so no pair of cells is ever emitted and the hot table is spread over all tasks.
 Values are centred on the column mean first so the final sums do not cancel.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.shipping import ship_by_value
@@ -27,9 +27,8 @@ ship_by_value(__name__)
 
 UPLOAD = ("upload_id",)
 
-PARTIAL_SCHEMA = (
-    "tkey string, i int, j int, n long, sx double, sxx double, sxy double, mn double, mx double"
-)
+PAIR_SUMS = ["sx", "sy", "sxx", "syy", "sxy"]
+PAIR_SCHEMA = f"tkey string, i int, j int, n long, {', '.join(f'{x} double' for x in PAIR_SUMS)}, mnx double, mxx double, mny double, mxy double"
 
 
 def select_numerical(features: DataFrame, labels: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
@@ -43,38 +42,79 @@ def select_numerical(features: DataFrame, labels: DataFrame, keys: Sequence[str]
     )
 
 
-def _partials(batches):
+def _row_matrix(rows: pd.DataFrame) -> np.ndarray:
+    """Rows given as (idx, vals) arrays as a matrix, NaN where a row has no number."""
+    x = np.full((len(rows), int(rows["k"].iloc[0])), np.nan)
+    at = np.repeat(np.arange(len(rows)), [len(v) for v in rows["idx"]])
+    x[at, np.concatenate(rows["idx"].to_numpy())] = np.concatenate(rows["vals"].to_numpy())
+    return x
+
+
+def _partial_sums(batches):
     for pdf in batches:
-        out = []
-        for tkey, grp in pdf.groupby("tkey", sort=False):
-            k = int(grp["k"].iloc[0])
-            m = len(grp)
-            x = np.full((m, k), np.nan)
-            for r, (idx, vals) in enumerate(zip(grp["idx"], grp["vals"])):
-                x[r, np.asarray(idx, dtype=int)] = np.asarray(vals, dtype=float)
-            mask = ~np.isnan(x)
-            mf = mask.astype(float)
-            x0 = np.where(mask, x, 0.0)
-            n = mf.T @ mf
-            sx = x0.T @ mf
-            sxx = (x0 * x0).T @ mf
-            sxy = x0.T @ x0
-            mn = np.full((k, k), np.inf)
-            mx = np.full((k, k), -np.inf)
-            for j in range(k):
-                rows = mask[:, j]
-                if rows.any():
-                    sub = np.where(mask[rows], x[rows], np.nan)
-                    with np.errstate(all="ignore"):
-                        lo = np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0)
-                        hi = np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0)
-                    mn[:, j] = lo
-                    mx[:, j] = hi
-            for i in range(k):
-                for j in range(k):
-                    if n[i, j] > 0:
-                        out.append((tkey, i, j, int(n[i, j]), sx[i, j], sxx[i, j], sxy[i, j], mn[i, j], mx[i, j]))
-        yield pd.DataFrame(out, columns=["tkey", "i", "j", "n", "sx", "sxx", "sxy", "mn", "mx"])
+        out = [pd.DataFrame(columns=[c.split()[0] for c in PAIR_SCHEMA.split(", ")])]
+        for tkey, rows in pdf.groupby("tkey", sort=False):
+            x = _row_matrix(rows)
+            present = ~np.isnan(x)
+            ones, x0 = present.astype(float), np.where(present, x, 0.0)
+            n, sums, squares = ones.T @ ones, x0.T @ ones, (x0 * x0).T @ ones  # [i, j]: column i over the rows that have j
+            low, high = (np.stack([f.reduce(x[rows_with], axis=0, initial=start) for rows_with in present.T], axis=1) for f, start in ((np.fmin, np.inf), (np.fmax, -np.inf)))
+            i, j = np.triu_indices(x.shape[1])
+            i, j = i[n[i, j] > 0], j[n[i, j] > 0]
+            out.append(pd.DataFrame({
+                "tkey": tkey, "i": i, "j": j, "n": n[i, j].astype(int), "sx": sums[i, j], "sy": sums[j, i],
+                "sxx": squares[i, j], "syy": squares[j, i], "sxy": (x0.T @ x0)[i, j],
+                "mnx": low[i, j], "mxx": high[i, j], "mny": low[j, i], "mxy": high[j, i],
+            }))
+        yield pd.concat(out[1:] or out)
+
+
+def indexed_columns(selected: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
+    """selected with tkey, idx (position among the table's selected columns) and k (their
+    number), for tables with at least two of them."""
+    w = Window.partitionBy(*keys)
+    tkey = F.to_json(F.struct(*[F.col(c) for c in keys]))
+    return (
+        selected.withColumn("idx", (F.row_number().over(w.orderBy("ordinal")) - 1).cast("int"))
+        .withColumn("k", F.count("*").over(w).cast("int"))
+        .where(F.col("k") >= 2)
+        .withColumn("tkey", tkey)
+    )
+
+
+def pair_sums(cells: DataFrame, columns: DataFrame, value: Column, keys: Sequence[str] = UPLOAD, row_key: str = "row_index") -> DataFrame:
+    """tkey, i, j (i <= j), n and the sums of PAIR_SCHEMA for every pair of columns (see
+    ``indexed_columns``) that share a row; ``value`` is computed from a cell and its column's row."""
+    keys = list(keys)
+    vals = cells.where(F.col("number").isNotNull()).select(*keys, "column_name", row_key, "number").join(columns, keys + ["column_name"])
+    rows = vals.groupBy("tkey", row_key).agg(F.first("k").alias("k"), F.collect_list(F.struct("idx", value.alias("v"))).alias("_xs"))
+    rows = rows.select("tkey", "k", F.col("_xs.idx").alias("idx"), F.col("_xs.v").alias("vals"))
+    ends = [f.alias(name) for name, f in (("mnx", F.min("mnx")), ("mxx", F.max("mxx")), ("mny", F.min("mny")), ("mxy", F.max("mxy")))]
+    return rows.mapInPandas(_partial_sums, PAIR_SCHEMA).groupBy("tkey", "i", "j").agg(*[F.sum(c).alias(c) for c in ("n", *PAIR_SUMS)], *ends)
+
+
+def pearson() -> Column:
+    """r from the columns of ``pair_sums``; null where it is undefined or its sums overflow."""
+    n = F.col("n")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx, vy = variation("x"), variation("y")
+    defined = (n >= 2) & (F.col("mxx") > F.col("mnx")) & (F.col("mxy") > F.col("mny")) & (vx > 0) & (vy > 0) & (vx * vy < float("inf"))
+    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy)))
+    return F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(defined, r)
+
+
+def variation(of: str) -> Column:
+    """Sum of squared deviations of x or y over a pair's rows."""
+    return F.col(f"s{of}{of}") - F.col(f"s{of}") * F.col(f"s{of}") / F.col("n")
+
+
+def both_ways(columns: DataFrame, stats: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
+    """keys, column_a, column_b and the columns of stats for every ordered pair of a
+    table's columns; stats has each pair once (tkey, i, j with i <= j), null columns where it has none."""
+    a = columns.select("tkey", *keys, F.col("column_name").alias("column_a"), F.col("idx").alias("ia"))
+    b = columns.select("tkey", F.col("column_name").alias("column_b"), F.col("idx").alias("ib"))
+    pairs = a.join(b, "tkey").withColumn("i", F.least("ia", "ib")).withColumn("j", F.greatest("ia", "ib"))
+    return pairs.join(stats, ["tkey", "i", "j"], "left").drop("tkey", "i", "j", "ia", "ib")
 
 
 def correlation_matrix(
@@ -83,54 +123,10 @@ def correlation_matrix(
     """keys, column_a, column_b, r: full symmetric matrix per table with at least
     two selected columns (see ``select_numerical``)."""
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy("ordinal")
-    sel = (
-        selected.join(features.select(*keys, "column_name", "mean_value"), keys + ["column_name"])
-        .withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
-        .withColumn("k", F.count("*").over(Window.partitionBy(*keys)).cast("int"))
-        .where(F.col("k") >= 2)
-    )
-    tkey = F.to_json(F.struct(*[F.col(c) for c in keys]))
-    vals = cells.where(F.col("number").isNotNull()).join(
-        sel.select(*keys, "column_name", "idx", "k", "mean_value"), keys + ["column_name"]
-    )
-    rows = vals.groupBy(*keys, row_key).agg(
-        F.first("k").alias("k"),
-        F.collect_list(F.struct("idx", (F.col("number") - F.col("mean_value")).alias("v"))).alias("_xs"),
-    ).select(
-        tkey.alias("tkey"),
-        "k",
-        F.transform("_xs", lambda s: s["idx"]).alias("idx"),
-        F.transform("_xs", lambda s: s["v"]).alias("vals"),
-    )
-    parts = rows.mapInPandas(_partials, PARTIAL_SCHEMA)
-    tot = parts.groupBy("tkey", "i", "j").agg(
-        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sxx").alias("sxx"), F.sum("sxy").alias("sxy"),
-        F.min("mn").alias("mn"), F.max("mx").alias("mx"),
-    )
-    a = tot.alias("a")
-    b = tot.select(
-        "tkey", F.col("i").alias("j"), F.col("j").alias("i"), F.col("sx").alias("sy"), F.col("sxx").alias("syy"),
-        F.col("mn").alias("mny"), F.col("mx").alias("mxy"),
-    )
-    j = a.join(b, ["tkey", "i", "j"])
-    n = F.col("n")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    defined = (n >= 2) & (F.col("mx") > F.col("mn")) & (F.col("mxy") > F.col("mny")) & (vx > 0) & (vy > 0)
-    r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
-        defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy)))
-    ).otherwise(F.lit(0.0))
-    stats = j.select("tkey", "i", "j", r.alias("r"))
-    names = sel.select(tkey.alias("tkey"), *keys, "idx", "column_name")
-    full = (
-        names.alias("na")
-        .join(names.select("tkey", F.col("idx").alias("j"), F.col("column_name").alias("column_b")), "tkey")
-        .withColumnRenamed("idx", "i")
-        .withColumnRenamed("column_name", "column_a")
-        .join(stats, ["tkey", "i", "j"], "left")
-    )
+    means = features.select(*keys, "column_name", "mean_value")
+    columns = indexed_columns(selected.join(means, keys + ["column_name"]), keys)
+    sums = pair_sums(cells, columns, F.col("number") - F.col("mean_value"), keys, row_key)
+    full = both_ways(columns, sums.select("tkey", "i", "j", pearson().alias("r")), keys)
     return full.select(*keys, "column_a", "column_b", F.coalesce("r", F.lit(0.0)).alias("r"))
 
 

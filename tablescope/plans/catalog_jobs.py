@@ -200,6 +200,11 @@ def approx_top_values(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_values(cat.cells, p.kinds)
 
 
-def approx_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def approx_correlation_matrix_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate correlations over all rows, each between two bounds that hold the exact one."""
     cat, p = _profile(spark, folder)
-    return approx.approx_correlation_matrix(cat.cells, p.selected_numerical, p.features)
+    return approx.bounded_correlations(cat.cells, p.selected_numerical, p.features)
+
+
+def approx_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_correlation_matrix_bounds(spark, folder).select("upload_id", "column_a", "column_b", F.col("r_approx").alias("r"))

@@ -66,3 +66,34 @@ def test_top_correlations_include_self(spark):
     p = TableProfile(spark.createDataFrame(rows, CELLS), types=types)
     top = [(r["rank"], r["column_b"]) for r in p.top_correlations.where("column_a = 'a'").orderBy("rank").collect()]
     assert top == [(1, "a"), (2, "c"), (3, "b")]
+
+
+def test_bounds_hold_the_exact_coefficient(spark):
+    from tablescope.operators import approx
+
+    rng = np.random.default_rng(3)
+    n = 400
+    a = rng.normal(size=n)
+    outlier = a * 1e-6
+    outlier[0] = 1e9  # leaves all other values of its column on one step of the grid
+    cols = {
+        "a": a, "b": a * 3 + rng.normal(size=n) * 0.01, "none": np.full(n, 4.0), "time": 1.7e9 + np.arange(n),
+        "later": 1.7e9 + np.arange(n) * 2.0 + 60, "outlier": outlier, "near": [None, *(a[1:] * 5)], "huge": a * 1e307, "one": [1.0] + [None] * (n - 1),
+        "gap": [1e12, *[None if i % 2 else float(i % 7) for i in range(1, n)]],
+    }
+    cols = {k: [None if v is None else float(v) for v in x] for k, x in cols.items()}
+    rows = _cells(spark, cols) + _cells(spark, {"x": [1, 2, 3, 100], "y": [2, 4, 6, None]}, uid=2)
+    types = spark.createDataFrame([(r[0], r[3], "numerical") for r in rows], "upload_id long, column_name string, semantic_type string").distinct()
+    p = TableProfile(spark.createDataFrame(rows, CELLS), types=types)
+    found = {(r["upload_id"], r["column_a"], r["column_b"]): r for r in approx.bounded_correlations(p.cells, p.selected_numerical, p.features).collect()}
+    assert len(found) == len(cols) ** 2 + 4
+    for (uid, x, y), r in found.items():
+        if uid == 1 and "huge" not in (x, y):
+            exact = _brute(cols[x], cols[y])
+            assert r["r_low"] - 1e-9 <= exact <= r["r_high"] + 1e-9, (x, y, exact, r)
+            assert abs(r["r_approx"] - exact) <= 0.01 + 1e-9
+            assert r["n_pairs"] == sum(v is not None and w is not None for v, w in zip(cols[x], cols[y]))
+        assert -1 <= r["r_low"] <= r["r_approx"] + 1e-12 and r["r_approx"] <= r["r_high"] + 1e-12 and r["r_high"] <= 1
+        assert r["r_high"] - r["r_low"] <= 0.02, r
+        assert r[3:] == found[uid, y, x][3:]
+    assert found[1, "time", "later"]["r_approx"] > 0.99 and found[1, "near", "outlier"]["r_low"] > 0.99
