@@ -52,6 +52,15 @@ def suggest_charts(labels: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame
     )
 
 
+def suggested_charts(labels: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
+    """keys, column_name, charts: each column's suggestions in order, none as an empty array."""
+    keys = list(keys)
+    on = [*keys, "column_name"]
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "chart")))
+    lists = suggest_charts(labels, keys).groupBy(*on).agg(ranked.getField("chart").alias("charts"))
+    return labels.select(*on).join(lists, on, "left").select(*on, F.coalesce("charts", F.array().cast("array<string>")).alias("charts"))
+
+
 def bind_chart_axes(labels: DataFrame, suggestions: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
     """keys, column_name, chart, x_field, y_field for each column's first suggestion.
 

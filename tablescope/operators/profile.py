@@ -26,11 +26,13 @@ from tablescope.functions.text import is_boolean_cell, looks_like_date, looks_nu
 UPLOAD = ("upload_id",)
 
 
-def frequencies(cells: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
+def frequencies(cells: DataFrame, keys: Sequence[str] = UPLOAD, exact_texts: bool = False) -> DataFrame:
     """keys, column_name, ordinal, num, txt, c, c_numeric, c_date, c_bool.
 
     One row per distinct value of each column (num = the number, txt = the text
-    when there is no number); the null cell is the row with both null.
+    when there is no number); the null cell is the row with both null.  With
+    ``exact_texts``, cells of equal numbers but other texts ('7', '007') are distinct
+    values, and txt is always the text.
     """
     keys = list(keys)
     text, number = F.col("text"), F.col("number")
@@ -39,7 +41,7 @@ def frequencies(cells: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
         "column_name",
         "ordinal",
         (number + F.lit(0.0)).alias("num"),
-        F.when(number.isNull(), text).alias("txt"),
+        (text if exact_texts else F.when(number.isNull(), text)).alias("txt"),
     ).agg(
         F.count("*").alias("c"),
         F.sum(looks_numeric(text, number).cast("long")).alias("c_numeric"),
@@ -108,75 +110,47 @@ def statistics_kind(features: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFr
 MEDIAN_BUCKETS = 100
 
 
-def exact_medians(freq: DataFrame, keys: Sequence[str] = UPLOAD, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
-    """keys, column_name, median: exact median of each column's numbers, midway
-    between the two middle values for an even count.
-
-    No column is gathered whole: approximate quantiles split each column's
-    distinct values into about ``buckets`` ranges, the per-range counts are summed
-    in order to find the ranges holding the middle ranks, and only those ranges
-    are ranked exactly.
-    """
-    keys = list(keys)
-    col_key = keys + ["column_name"]
-    nums = freq.where(F.col("num").isNotNull()).select(*col_key, "num", "c")
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = nums.groupBy(*col_key).agg(
-        F.percentile_approx("num", probs, 1000 * buckets).alias("_b"), F.sum("c").alias("_n")
-    )
-    b = nums.join(bounds, col_key).withColumn(
-        "bucket", F.size(F.filter("_b", lambda x: x < F.col("num")))
-    )
-    per = b.groupBy(*col_key, "bucket").agg(F.sum("c").alias("bc"), F.first("_n").alias("_n"))
-    w = Window.partitionBy(*col_key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (column, bucket): at most ``buckets`` rows per column in this window.
-    per = per.withColumn("before", F.coalesce(F.sum("bc").over(w), F.lit(0)))
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
-    hit = ((lo >= F.col("before")) & (lo < F.col("before") + F.col("bc"))) | (
-        (hi >= F.col("before")) & (hi < F.col("before") + F.col("bc"))
-    )
-    targets = per.where(hit).select(*col_key, "bucket", "before", lo.alias("lo"), hi.alias("hi"))
-    cand = b.join(targets, col_key + ["bucket"])
-    wv = Window.partitionBy(*col_key, "bucket").orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
-    cand = cand.withColumn("start", F.col("before") + F.coalesce(F.sum("c").over(wv), F.lit(0)))
-    inside = (F.col("start") <= F.col("r")) & (F.col("r") < F.col("start") + F.col("c"))
-    lo_v = cand.withColumn("r", F.col("lo")).where(inside).select(*col_key, F.col("num").alias("lo_v"))
-    hi_v = cand.withColumn("r", F.col("hi")).where(inside).select(*col_key, F.col("num").alias("hi_v"))
-    return lo_v.join(hi_v, col_key).select(*col_key, ((F.col("lo_v") + F.col("hi_v")) / 2).alias("median"))
-
-
-def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
+def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
     """keys, column_name, n_values, mean, median, std, min, max over the numbers of
     every column that has at least one (booleans as 1/0).
 
-    The median is exact (see ``exact_medians``); std is the sample standard
-    deviation (null for a single value), computed around the mean in a second
-    pass over the distinct values for accuracy.
+    The median is exact, midway between the two middle values for an even count; std is
+    the sample standard deviation (null for a single value), summed around the mean.
+
+    No column is gathered whole: approximate quantiles split each column's distinct
+    values into about ``buckets`` ranges, whose counts are summed in order to find the
+    ranges that hold the middle ranks; only those are ranked exactly.
     """
-    keys = list(keys)
-    nums = freq.where(F.col("num").isNotNull())
-    first = nums.groupBy(*keys, "column_name").agg(
+    on = [*keys, "column_name"]
+    nums = freq.where(F.col("num").isNotNull()).select(*on, "num", "c")
+    probs = [i / buckets for i in range(1, buckets)]
+    whole = nums.groupBy(*on).agg(
+        F.percentile_approx("num", probs, 1000 * buckets).alias("_b"),
         F.sum("c").alias("n_values"),
         (F.sum(F.col("num") * F.col("c")) / F.sum("c")).alias("mean"),
         F.min("num").alias("min"),
         F.max("num").alias("max"),
     )
-    dev = (
-        nums.join(first.select(*keys, "column_name", "mean"), keys + ["column_name"])
-        .groupBy(*keys, "column_name")
-        .agg(F.sum(F.col("c") * (F.col("num") - F.col("mean")) ** 2).alias("_ss"))
-    )
-    return first.join(dev, keys + ["column_name"]).join(exact_medians(freq, keys), keys + ["column_name"]).select(
-        *keys,
-        "column_name",
-        F.col("n_values").cast("long").alias("n_values"),
-        "mean",
-        "median",
-        F.when(F.col("n_values") > 1, F.sqrt(F.col("_ss") / (F.col("n_values") - 1))).alias("std"),
-        "min",
-        "max",
-    )
+    placed = nums.join(whole.select(*on, "_b", "mean"), on).withColumn("bucket", F.size(F.filter("_b", lambda x: x < F.col("num"))))
+    ranges = placed.groupBy(*on, "bucket").agg(F.sum("c").alias("bc"), F.sum(F.col("c") * (F.col("num") - F.col("mean")) ** 2).alias("ss"))
+    # One row per column and range: at most ``buckets`` rows per column in these windows.
+    w = Window.partitionBy(*on)
+    before = F.coalesce(F.sum("bc").over(w.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranges.select(*on, "bucket", "bc", before.alias("before"), F.sum("bc").over(w).alias("n"), F.sum("ss").over(w).alias("ss"))
+    middles = {"lo": F.floor((F.col("n") - 1) / 2), "hi": F.ceil((F.col("n") - 1) / 2)}
+    hit = F.lit(False)
+    for rank in middles.values():
+        hit = hit | ((rank >= F.col("before")) & (rank < F.col("before") + F.col("bc")))
+    targets = ranges.where(hit).select(*on, "bucket", "before", "ss", *[rank.alias(name) for name, rank in middles.items()])
+    order = Window.partitionBy(*on, "bucket").orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = placed.drop("_b", "mean").join(targets, [*on, "bucket"]).withColumn("start", F.col("before") + F.coalesce(F.sum("c").over(order), F.lit(0)))
+
+    def at(rank: str):
+        return F.max(F.when((F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("start") + F.col("c")), F.col("num")))
+
+    middle = ranked.groupBy(*on).agg(((at("lo") + at("hi")) / 2).alias("median"), F.first("ss").alias("ss"))
+    std = F.when(F.col("n_values") > 1, F.sqrt(F.col("ss") / (F.col("n_values") - 1)))
+    return whole.drop("_b").join(middle, on).select(*on, F.col("n_values").cast("long").alias("n_values"), "mean", "median", std.alias("std"), "min", "max")
 
 
 def categorical_summary(features: DataFrame, kinds: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import approx, labels, rows
+from tablescope.operators import approx, distributions, labels, rows
+from tablescope.plans import upload_groups
 from tablescope.plans.analysis import TableProfile
 from tablescope.sources.catalog import UploadCatalog
 from tablescope.sources.csv_files import CsvUploads
@@ -159,6 +160,18 @@ def dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
     return _profile(spark, folder)[1].dashboard
 
 
+def histogram_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten equal ranges of every column with numbers, and how many numbers each holds."""
+    _, p = _profile(spark, folder)
+    return distributions.histograms(p.freq, p.numeric_summary)
+
+
+def word_cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every column for which a word cloud is suggested."""
+    cat, p = _profile(spark, folder)
+    return distributions.word_counts(cat.cells, p.suggestions.where(F.col("chart") == "word_cloud"))
+
+
 def analyze_table(spark: SparkSession, folder: str) -> DataFrame:
     """One report row per column of every upload: type, suggestions, statistics, correlations."""
     return _profile(spark, folder)[1].report
@@ -185,6 +198,11 @@ def session_filtered_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.session_filtered_rows(UploadCatalog.load(spark, folder).cells, _actions(spark, folder))
 
 
+def analyze_filtered_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of the rows that each session's filters leave at its end."""
+    return upload_groups.filtered_views(UploadCatalog.load(spark, folder).cells, _actions(spark, folder))
+
+
 # -- approximate measures for very large columns -----------------------------------
 def approx_unique_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_unique_ratio(UploadCatalog.load(spark, folder).cells)

@@ -1,5 +1,5 @@
-"""Jobs over a typed table profiled as it is stored: the support-desk ``tickets``
-export.  Each takes (spark, folder) and returns a DataFrame.
+"""Jobs over typed tables profiled as they are stored: the support-desk ``tickets``
+export, the order warehouse and the log of users' actions.  Each takes (spark, folder) and returns a DataFrame.
 
 The table is unpivoted by ``operators.typed`` into the same long cell relation the
 upload catalog uses (row key = ticket_id), so every profile, label, statistic,
@@ -9,13 +9,15 @@ weak labels come from the stored schema.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablescope.functions.materialize import materialize
 from tablescope.functions.text import parse_number, trim_ws, type_name
 from tablescope.operators import correlation, labels, profile
+from tablescope.operators.charts import suggested_charts
 from tablescope.operators.typed import storage_table, typed_cells
 from tablescope.plans.analysis import TableProfile
 from tablescope.sources.tables import read_table
@@ -106,6 +108,52 @@ def tickets_weak_labels(spark: SparkSession, folder: str) -> DataFrame:
     return wl.select("column_name", "type_code", type_name(F.col("type_code")).alias("semantic_type"))
 
 
+def profile_typed(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of several typed tables, profiled as one catalog.
+
+    table_name, column_name, ordinal, n_non_null, unique_ratio, type_code,
+    semantic_type, charts (suggestions in order), kind and the summary of its kind.
+    Texts are distinct unless they are equal character by character.
+    """
+    cells = reduce(DataFrame.unionByName, [typed_cells(df, None, name) for name, df in tables.items()])
+    storage = reduce(DataFrame.unionByName, [storage_table(df, name) for name, df in tables.items()])
+    freq = materialize(profile.frequencies(cells, KEY, exact_texts=True))
+    features = profile.column_features(freq, KEY)
+    types = materialize(labels.weak_labels(features, storage, KEY))
+    charts = suggested_charts(types, KEY)
+    kinds = profile.statistics_kind(features, KEY)
+    on = KEY + ["column_name"]
+    return (
+        features.select(*on, "ordinal", "n_non_null", "unique_ratio")
+        .join(types.select(*on, "type_code", "semantic_type"), on)
+        .join(charts, on)
+        .join(kinds.drop("message"), on)
+        .join(profile.numeric_summary(freq, KEY).drop("n_values"), on, "left")
+        .join(profile.categorical_summary(features, kinds, KEY), on, "left")
+    )
+
+
+# Tables of the order warehouse.
+WAREHOUSE = ["customer", "supplier", "part", "orders", "lineitem", "nation", "region", "events"]
+
+
+def profile_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, charts and summary of every column of the order warehouse."""
+    return profile_typed({name: read_table(spark, folder, name) for name in WAREHOUSE}).drop("type_code")
+
+
+def with_waits(actions: DataFrame) -> DataFrame:
+    """Distinct actions with wait: the time since the session's previous action, a duration."""
+    order = Window.partitionBy("session_id").orderBy("acted_at", "action_id")
+    return actions.distinct().withColumn("wait", F.col("acted_at") - F.lag("acted_at").over(order))
+
+
+def type_action_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic type of every column of the action log, waits included."""
+    log = with_waits(read_table(spark, folder, "view_actions"))
+    return profile_typed({"view_actions": log}).select("column_name", "ordinal", "n_non_null", "unique_ratio", "type_code", "semantic_type")
+
+
 def tickets_top_values(spark: SparkSession, folder: str) -> DataFrame:
     return _tickets(spark, folder).profile.top_values.select("column_name", "rank", "value", "count")
 

@@ -21,6 +21,7 @@ built-in expressions only:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -73,15 +74,17 @@ def header_layout(header_records: DataFrame) -> DataFrame:
     )
 
 
-def explode_records(records: DataFrame, layout: DataFrame, value_expr) -> DataFrame:
+def explode_records(records: DataFrame, layout: DataFrame, value_expr, carry: Sequence[str] = ()) -> DataFrame:
     """Turn ``records`` (upload_id, row_index, fields array) into cells.
 
-    ``value_expr(raw_field)`` maps a raw field to the cell text.
+    ``value_expr(raw_field)`` maps a raw field to the cell text; ``carry`` names further
+    columns of the records that their cells keep.
     """
     joined = records.join(layout, "upload_id", "inner")
     picked = joined.select(
         "upload_id",
         "row_index",
+        *carry,
         F.inline(
             F.transform(
                 "columns",
@@ -95,7 +98,7 @@ def explode_records(records: DataFrame, layout: DataFrame, value_expr) -> DataFr
     )
     text = value_expr(F.col("raw"))
     return picked.select(
-        "upload_id", "row_index", "ordinal", "column_name", text.alias("text")
+        "upload_id", "row_index", *carry, "ordinal", "column_name", text.alias("text")
     ).withColumn("number", parse_number(F.col("text")))
 
 
@@ -104,12 +107,15 @@ class CsvUploads:
 
     ``latin1_fallback``: decode a file whose bytes are not all valid UTF-8 as
     Latin-1 (the training corpus reading) instead of rejecting it.
+    ``keep_returns``: lines end with a line feed alone, so a carriage return before it
+    belongs to the text.
     """
 
-    def __init__(self, uploads: DataFrame, csv_lines: DataFrame, *, latin1_fallback: bool = False, upload_ids: DataFrame | None = None):
+    def __init__(self, uploads: DataFrame, csv_lines: DataFrame, *, latin1_fallback: bool = False, keep_returns: bool = False, upload_ids: DataFrame | None = None):
         self.uploads = uploads
         self.csv_lines = csv_lines
         self.latin1_fallback = latin1_fallback
+        self.keep_returns = keep_returns
         self.upload_ids = upload_ids if upload_ids is not None else uploads_with_reader(uploads, "csv")
 
     # -- lines -----------------------------------------------------------------
@@ -222,7 +228,7 @@ class CsvUploads:
         decoded = F.when(F.col("encoding") == "utf-8", F.col("raw").cast("string")).otherwise(
             F.decode("raw", "ISO-8859-1")
         )
-        return lines.withColumn("_t", decoded).withColumn("text", _strip_one_cr(F.col("_t")))
+        return lines.withColumn("_t", decoded).withColumn("text", F.col("_t") if self.keep_returns else _strip_one_cr(F.col("_t")))
 
     @cached_property
     def decoded_lines(self) -> DataFrame:
@@ -352,11 +358,11 @@ class CsvUploads:
 
     @cached_property
     def kept_records(self) -> DataFrame:
-        """upload_id, row_index, fields (raw) of every kept data record."""
+        """upload_id, row_index, record_start (its first line), fields (raw) of every kept data record."""
         kept = self.records.where(F.col("role") == "kept").select(
             "upload_id", "record_start", csv_fields(F.col("record")).alias("fields")
         )
-        return dense_index(kept, ["upload_id"], "record_start", "row_index").select("upload_id", "row_index", "fields")
+        return dense_index(kept, ["upload_id"], "record_start", "row_index").select("upload_id", "row_index", "record_start", "fields")
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -365,6 +371,18 @@ class CsvUploads:
             *CELL_COLUMNS
         )
 
+    @cached_property
+    def dated_cells(self) -> DataFrame:
+        """The cells with ``day``: the latest day on which a line of their record arrived."""
+        day = F.to_date("arrived_at").alias("day")
+        lines = self.csv_lines.join(self.upload_ids, "upload_id", "left_semi").select("upload_id", "line_no", day)
+        # Only the few records of several lines need their lines looked up.
+        several = self.multi_lines.select("upload_id", "line_no", "record_start")
+        first = F.coalesce("record_start", "line_no").alias("record_start")
+        days = lines.join(several, ["upload_id", "line_no"], "left").groupBy("upload_id", first).agg(F.max("day").alias("day"))
+        records = self.kept_records.join(days, ["upload_id", "record_start"])
+        return explode_records(records, self.layout, lambda raw: trim_ws(unquote_field(raw)), carry=["day"])
+
     @cached_property
     def status(self) -> DataFrame:
         """One row per CSV upload: upload_id, status, rows_kept, rows_dropped, n_columns, replayed_lines.

@@ -35,10 +35,11 @@ def replace_uploads(rows: DataFrame, touched: DataFrame, path: str) -> None:
 
     Only the partitions of these uploads are overwritten, so a repeated call changes
     nothing.  Each upload also gets one row that is null but for its id: it clears
-    uploads that have lost all their rows, and ``stored_rows`` leaves it out.
+    uploads that have lost all their rows, and ``stored_rows`` leaves it out.  Spark
+    gathers small uploads into few files and spreads large ones over several.
     """
     marked = rows.unionByName(touched.select("upload_id").distinct(), allowMissingColumns=True)
-    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_id").parquet(path)
+    marked.hint("rebalance", "upload_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_id").parquet(path)
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -139,7 +139,7 @@ def test_approximate_measures_meet_their_bounds(spark):
 def test_exact_median_against_sorting(spark):
     import random
 
-    from tablescope.operators.profile import exact_medians, frequencies
+    from tablescope.operators.profile import frequencies, numeric_summary
 
     rnd = random.Random(3)
     rows = []
@@ -150,5 +150,5 @@ def test_exact_median_against_sorting(spark):
         s = sorted(vals)
         truth[col] = (s[(n - 1) // 2] + s[n // 2]) / 2
     cells = spark.createDataFrame(rows, CELLS)
-    got = {r["column_name"]: r["median"] for r in exact_medians(frequencies(cells), buckets=10).collect()}
+    got = {r["column_name"]: r["median"] for r in numeric_summary(frequencies(cells), buckets=10).collect()}
     assert got == truth
