@@ -75,7 +75,7 @@ class TableProfile:
 
     @cached_property
     def correlations(self) -> DataFrame:
-        return correlation.correlation_matrix(self.cells, self.selected_numerical, self.features, self.keys)
+        return correlation.correlation_matrix(self.cells, self.selected_numerical, self.keys)
 
     @cached_property
     def top_correlations(self) -> DataFrame:

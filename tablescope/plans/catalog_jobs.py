@@ -221,7 +221,7 @@ def approx_top_values(spark: SparkSession, folder: str) -> DataFrame:
 def approx_correlation_matrix_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate correlations over all rows, each between two bounds that hold the exact one."""
     cat, p = _profile(spark, folder)
-    return approx.bounded_correlations(cat.cells, p.selected_numerical, p.features)
+    return approx.bounded_correlations(cat.cells, p.selected_numerical)
 
 
 def approx_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_bounds_hold_the_exact_coefficient(spark):
     rows = _cells(spark, cols) + _cells(spark, {"x": [1, 2, 3, 100], "y": [2, 4, 6, None]}, uid=2)
     types = spark.createDataFrame([(r[0], r[3], "numerical") for r in rows], "upload_id long, column_name string, semantic_type string").distinct()
     p = TableProfile(spark.createDataFrame(rows, CELLS), types=types)
-    found = {(r["upload_id"], r["column_a"], r["column_b"]): r for r in approx.bounded_correlations(p.cells, p.selected_numerical, p.features).collect()}
+    found = {(r["upload_id"], r["column_a"], r["column_b"]): r for r in approx.bounded_correlations(p.cells, p.selected_numerical).collect()}
     assert len(found) == len(cols) ** 2 + 4
     for (uid, x, y), r in found.items():
         if uid == 1 and "huge" not in (x, y):
