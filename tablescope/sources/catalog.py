@@ -56,12 +56,10 @@ class UploadCatalog:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """upload_id, row_index, ordinal, column_name, text, number over all readable uploads."""
-        union = (
-            self.csv.cells.select(*CELL_COLUMNS)
-            .unionByName(self.json.cells.select(*CELL_COLUMNS))
-            .unionByName(self.workbooks.cells.select(*CELL_COLUMNS))
-        )
+        """upload_id, row_index, ordinal, column_name, text, number and nested (see
+        ``JsonUploads.marked_cells``) over all readable uploads."""
+        flat = self.csv.cells.select(*CELL_COLUMNS).unionByName(self.workbooks.cells.select(*CELL_COLUMNS))
+        union = flat.withColumn("nested", F.lit(False)).unionByName(self.json.marked_cells)
         return materialize(union)
 
     @cached_property

@@ -33,7 +33,7 @@ ship_by_value(__name__)
 
 PARSED_SCHEMA = (
     "upload_id long, kind string, row_index long, ordinal int, column_name string, "
-    "text string, number double, n_present long, n_objects long, accepted boolean, n_keys int"
+    "text string, number double, n_present long, n_objects long, accepted boolean, n_keys int, nested boolean"
 )
 
 _NUMBER_RE = re.compile(NUMBER_PATTERN.replace("$", r"\Z"))
@@ -114,18 +114,19 @@ def _file_rows(uid, body):
         for k in o:
             order.setdefault(k, len(order))
             present[k] = present.get(k, 0) + 1
-    yield uid, "file", None, None, None, None, None, None, len(objs), ok, len(order)
+    yield uid, "file", None, None, None, None, None, None, len(objs), ok, len(order), None
     for k, i in order.items():
-        yield uid, "key", None, i, _storable(k), None, None, present[k], len(objs), ok, None
+        yield uid, "key", None, i, _storable(k), None, None, present[k], len(objs), ok, None, None
     for r, o in enumerate(objs):
         for k, i in order.items():
-            text, number = cell_of(o.get(k))
-            yield uid, "cell", r, i, _storable(k), _storable(text), number, None, None, ok, None
+            value = o.get(k)
+            text, number = cell_of(value)
+            yield uid, "cell", r, i, _storable(k), _storable(text), number, None, None, ok, None, isinstance(value, (dict, list))
 
 
 def _parse_batches(batches, size: int = 50_000):
     """Parse files one by one and yield their rows in pieces of at most size."""
-    cols = ["upload_id", "kind", "row_index", "ordinal", "column_name", "text", "number", "n_present", "n_objects", "accepted", "n_keys"]
+    cols = ["upload_id", "kind", "row_index", "ordinal", "column_name", "text", "number", "n_present", "n_objects", "accepted", "n_keys", "nested"]
     types = {"row_index": "Int64", "ordinal": "Int32", "n_present": "Int64", "n_objects": "Int64", "n_keys": "Int32"}
     for pdf in batches:
         rows = itertools.chain.from_iterable(_file_rows(uid, body) for uid, body in zip(pdf["upload_id"], pdf["body"]))
@@ -150,8 +151,13 @@ class JsonUploads:
     @cached_property
     def cells(self) -> DataFrame:
         """upload_id, row_index, ordinal, column_name, text, number."""
+        return self.marked_cells.drop("nested")
+
+    @cached_property
+    def marked_cells(self) -> DataFrame:
+        """The cells with ``nested``: whether the value was an array or object, whose text is its JSON."""
         return self.parsed.where(F.col("kind") == "cell").select(
-            "upload_id", "row_index", "ordinal", "column_name", "text", "number"
+            "upload_id", "row_index", "ordinal", "column_name", "text", "number", "nested"
         )
 
     @cached_property
