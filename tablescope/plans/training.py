@@ -38,6 +38,8 @@ CORPUS_FOLDER = "corpus/"
 TEST_SHARE = 0.25
 SPLIT_SEED = 42
 MODEL_SEED = 42
+# Hexadecimal digits of the split's hash that name a range of rows: 4096 ranges for each label.
+RANGE_DIGITS = 3
 PUBLISH_ACCURACY = 0.75
 CLASSES = sorted(TYPE_NAMES)
 
@@ -78,13 +80,12 @@ class Corpus:
     @cached_property
     def scan(self) -> DataFrame:
         """upload_id, file_name, status (processed, empty, failed, skipped), n_columns."""
-        shape = self.cells.groupBy("upload_id").agg(
-            F.countDistinct("row_index").alias("n_rows"), F.countDistinct("column_name").alias("n_cols")
-        )
+        # A read file is a full grid of cells: its first row has every column once.
+        shape = self.cells.where(F.col("row_index") == 0).groupBy("upload_id").agg(F.count("*").alias("n_cols"))
         j = self.files.join(shape, "upload_id", "left")
         status = (
             F.when(~F.col("eligible"), F.lit("skipped"))
-            .when(F.coalesce(F.col("n_rows"), F.lit(0)) == 0, F.lit("empty"))
+            .when(F.col("n_cols").isNull(), F.lit("empty"))
             .otherwise(F.lit("processed"))
         )
         return j.select(
@@ -131,17 +132,22 @@ def stratified_split(training: DataFrame, test_share: float = TEST_SHARE, seed:
         "label", (F.col("base") + F.col("extra")).alias("quota")
     )
     key = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("upload_id").cast("string"), F.col("column_name")))
-    w = Window.partitionBy("label").orderBy(key, "upload_id", "column_name")
-    ranked = training.withColumn("_r", F.row_number().over(w)).join(F.broadcast(quota), "label")
-    side = F.when(F.col("_r") <= F.col("quota"), F.lit("test")).otherwise(F.lit("train"))
-    return ranked.select("upload_id", "column_name", "label", side.alias("side"))
+    keyed = training.select("upload_id", "column_name", "label", key.alias("_key")).withColumn("_range", F.substring("_key", 1, RANGE_DIGITS))
+    # The hash orders ranges as it orders rows, so a range before or after the quota's end needs no ranking.
+    ranges = keyed.groupBy("label", "_range").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("label").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(quota, "label")
+    taken = ranges.select("label", "_range", (F.col("quota") - F.col("before")).alias("taken"))
+    within = Window.partitionBy("label", "_range").orderBy("_key", "upload_id", "column_name")
+    side = F.when(F.row_number().over(within) <= F.col("taken"), F.lit("test")).otherwise(F.lit("train"))
+    return keyed.join(taken, ["label", "_range"]).select("upload_id", "column_name", "label", side.alias("side"))
 
 
 def fit_type_model(train: DataFrame, max_iter: int = 20, seed: int = MODEL_SEED) -> PipelineModel:
     """Four-class boosted trees on the four column features."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, seed=seed)
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", predictionCol="prediction")
+    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", predictionCol="prediction", parallelism=len(CLASSES))
     return Pipeline(stages=[assembler, ovr]).fit(train.withColumn("label", F.col("label").cast("double")))
 
 
@@ -275,10 +281,28 @@ def load_published(spark: SparkSession, model_path: str) -> PipelineModel | None
     return PipelineModel.load(model_path) if model_exists(spark, model_path) else None
 
 
-def type_columns(features: DataFrame, weak: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """upload_id, column_name, type_code, semantic_type, type_source: from the model
-    when one is published, else from the weak rules."""
+def type_columns(features: DataFrame, weak: DataFrame, model: PipelineModel | None, given: dict[str, str] | None = None) -> DataFrame:
+    """upload_id, column_name, ordinal, type_code, semantic_type, type_source.
+
+    ``given`` maps exact column names to semantic types, which hold in every upload
+    (source 'given').  All other columns take the type of the published model
+    ('model') or, without one, of the weak rules ('rules').
+    """
+    columns = ["upload_id", "column_name", "ordinal", "type_code", "semantic_type"]
     if model is None:
-        return weak.select("upload_id", "column_name", "type_code", "semantic_type", F.lit("rules").alias("type_source"))
-    scored = predict(model, features.select("upload_id", "column_name", *FEATURES))
-    return scored.select("upload_id", "column_name", "type_code", "semantic_type", F.lit("model").alias("type_source"))
+        found = weak.select(*columns, F.lit("rules").alias("type_source"))
+    else:
+        found = predict(model, features.select("upload_id", "column_name", "ordinal", *FEATURES)).select(*columns, F.lit("model").alias("type_source"))
+    if not given:
+        return found
+    codes = {name: code for code, name in TYPE_NAMES.items()}
+    if unknown := set(given.values()) - codes.keys():
+        raise ValueError(f"no semantic types: {sorted(unknown)}")
+    table = F.create_map(*[F.lit(x) for name, kind in given.items() for x in (name, codes[kind])])
+    code = F.try_element_at(table, F.col("column_name"))
+    return found.select(
+        "upload_id", "column_name", "ordinal",
+        F.coalesce(code, "type_code").alias("type_code"),
+        F.when(code.isNotNull(), type_name(code)).otherwise(F.col("semantic_type")).alias("semantic_type"),
+        F.when(code.isNotNull(), F.lit("given")).otherwise(F.col("type_source")).alias("type_source"),
+    )
