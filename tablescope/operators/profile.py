@@ -16,9 +16,9 @@ upload catalog).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.text import is_boolean_cell, looks_like_date, looks_numeric
@@ -110,16 +110,15 @@ def statistics_kind(features: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFr
 MEDIAN_BUCKETS = 100
 
 
-def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
-    """keys, column_name, n_values, mean, median, std, min, max over the numbers of
-    every column that has at least one (booleans as 1/0).
+def order_statistics(freq: DataFrame, ranks: dict[str, Callable[[Column], Column]], keys: Sequence[str] = UPLOAD, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """keys, column_name, n_values, mean, min, max, ss (squared deviations from the mean)
+    and the number at each of the ranks, for every column that has a number.
 
-    The median is exact, midway between the two middle values for an even count; std is
-    the sample standard deviation (null for a single value), summed around the mean.
+    ``ranks`` maps a name to a function from the count of numbers to a 0-based rank.
 
     No column is gathered whole: approximate quantiles split each column's distinct
     values into about ``buckets`` ranges, whose counts are summed in order to find the
-    ranges that hold the middle ranks; only those are ranked exactly.
+    ranges that hold the wanted ranks; only those are ranked exactly.
     """
     on = [*keys, "column_name"]
     nums = freq.where(F.col("num").isNotNull()).select(*on, "num", "c")
@@ -137,20 +136,32 @@ def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD, buckets: int
     w = Window.partitionBy(*on)
     before = F.coalesce(F.sum("bc").over(w.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranges = ranges.select(*on, "bucket", "bc", before.alias("before"), F.sum("bc").over(w).alias("n"), F.sum("ss").over(w).alias("ss"))
-    middles = {"lo": F.floor((F.col("n") - 1) / 2), "hi": F.ceil((F.col("n") - 1) / 2)}
+    wanted = {name: rank(F.col("n")) for name, rank in ranks.items()}
     hit = F.lit(False)
-    for rank in middles.values():
+    for rank in wanted.values():
         hit = hit | ((rank >= F.col("before")) & (rank < F.col("before") + F.col("bc")))
-    targets = ranges.where(hit).select(*on, "bucket", "before", "ss", *[rank.alias(name) for name, rank in middles.items()])
+    targets = ranges.where(hit).select(*on, "bucket", "before", "ss", *[rank.alias(f"_{name}") for name, rank in wanted.items()])
     order = Window.partitionBy(*on, "bucket").orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
     ranked = placed.drop("_b", "mean").join(targets, [*on, "bucket"]).withColumn("start", F.col("before") + F.coalesce(F.sum("c").over(order), F.lit(0)))
 
-    def at(rank: str):
-        return F.max(F.when((F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("start") + F.col("c")), F.col("num")))
+    def at(name: str):
+        rank = F.col(f"_{name}")
+        return F.max(F.when((F.col("start") <= rank) & (rank < F.col("start") + F.col("c")), F.col("num"))).alias(name)
+
+    return whole.drop("_b").join(ranked.groupBy(*on).agg(F.first("ss").alias("ss"), *map(at, ranks)), on)
+
 
-    middle = ranked.groupBy(*on).agg(((at("lo") + at("hi")) / 2).alias("median"), F.first("ss").alias("ss"))
+def numeric_summary(freq: DataFrame, keys: Sequence[str] = UPLOAD, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """keys, column_name, n_values, mean, median, std, min, max over the numbers of
+    every column that has at least one (booleans as 1/0).
+
+    The median is exact, midway between the two middle values for an even count; std is
+    the sample standard deviation (null for a single value), summed around the mean.
+    """
+    stats = order_statistics(freq, {"lo": lambda n: F.floor((n - 1) / 2), "hi": lambda n: F.ceil((n - 1) / 2)}, keys, buckets)
     std = F.when(F.col("n_values") > 1, F.sqrt(F.col("ss") / (F.col("n_values") - 1)))
-    return whole.drop("_b").join(middle, on).select(*on, F.col("n_values").cast("long").alias("n_values"), "mean", "median", std.alias("std"), "min", "max")
+    median = (F.col("lo") + F.col("hi")) / 2
+    return stats.select(*keys, "column_name", F.col("n_values").cast("long").alias("n_values"), "mean", median.alias("median"), std.alias("std"), "min", "max")
 
 
 def categorical_summary(features: DataFrame, kinds: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:

@@ -172,6 +172,24 @@ def word_cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.word_counts(cat.cells, p.suggestions.where(F.col("chart") == "word_cloud"))
 
 
+def grouped_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured columns by day and by category, one point per group."""
+    cat, p = _profile(spark, folder)
+    return distributions.grouped_series(cat.cells, p.features, p.weak_labels)
+
+
+def find_suspect_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Blanks, texts and outliers in measured columns."""
+    cat, p = _profile(spark, folder)
+    return distributions.suspect_cells(cat.cells, p.freq, p.features)
+
+
+def column_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly every two categorical columns of an upload depend on each other."""
+    cat, p = _profile(spark, folder)
+    return distributions.associations(cat.cells, p.weak_labels.where(F.col("semantic_type") == "categorical"))
+
+
 def analyze_table(spark: SparkSession, folder: str) -> DataFrame:
     """One report row per column of every upload: type, suggestions, statistics, correlations."""
     return _profile(spark, folder)[1].report

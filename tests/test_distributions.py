@@ -56,3 +56,58 @@ def test_durations_are_dates_and_texts_compare_exactly(spark):
     assert found["wait"]["unique_ratio"] == 1.0  # minutes 4, 8, 12, ... in one session and 8, 16, ... apart in the other
     assert found["note"]["unique_ratio"] == pytest.approx(3 / 9) and found["note"]["kind"] == "numerical" and found["note"]["median"] == 7.0
     assert found["note"]["charts"] == ["pie", "bar"] and found["wait"]["charts"] == []
+
+
+@pytest.fixture(scope="module")
+def stations(spark):
+    """Made-up readings: dates of several forms, two categories, outliers, blanks and texts among numbers."""
+    days = ["2026-03-01 10:00", "2026/3/1", "03/04/2026", "2026-02-30", "2026-03-011", None, "2026-12-9x"]
+    rows = []
+    for i in range(140):
+        temp = {5: "", 6: "oops", 7: "1000", 8: "-500", 9: None, 10: "NaN"}.get(i, str(i % 11))
+        value = float(temp) if temp not in ("", "oops", None, "NaN") else None
+        own = [("taken", days[i % 7], None), ("temp", temp, value), ("site", None if i % 10 == 0 else f"s{i % 4}", None), ("group", f"g{i % 4 // 2}", None), ("same", "x", None), ("code", f"c{i}", None)]
+        rows += [(1, i, o, *c) for o, c in enumerate(own)]
+    rows += [(2, 0, 0, "a_code", "x", None), (2, 0, 1, "b_code", None, None), (2, 1, 0, "a_code", None, None), (2, 1, 1, "b_code", "x", None)]
+    return rows, TableProfile(spark.createDataFrame(rows, CELLS))
+
+
+def test_suspects_are_what_the_quartiles_leave_out(stations):
+    rows, p = stations
+    numbers = sorted(r[5] for r in rows if r[3] == "temp" and r[5] is not None)
+    q1, q3 = (next(x for x in numbers if sum(y <= x for y in numbers) >= share * len(numbers)) for share in (0.25, 0.75))
+    expected = {(1, r[1], "temp", r[4], "blank" if r[4] == "" else "text") for r in rows if r[3] == "temp" and r[4] is not None and r[5] is None}
+    expected |= {(1, r[1], "temp", r[4], "outlier") for r in rows if r[3] == "temp" and r[5] is not None and not q1 - 1.5 * (q3 - q1) <= r[5] <= q3 + 1.5 * (q3 - q1)}
+    assert {tuple(r) for r in distributions.suspect_cells(p.cells, p.freq, p.features).collect()} == expected and len(expected) == 5
+
+
+def test_groups_hold_every_number_once(stations):
+    rows, p = stations
+    cells = {(r[1], r[3]): r for r in rows if r[0] == 1}
+    day = {"2026-03-01 10:00": "2026-03-01", "2026/3/1": "2026-03-01", "2026-12-9x": "2026-12-09"}
+    expected = {}
+    for i in range(140):
+        number = cells[i, "temp"][5]
+        groups = [("line", "taken", day.get(cells[i, "taken"][4], "Unknown"))] + [("bar", c, cells[i, c][4] or "Unknown") for c in ("site", "group", "same", "code")]
+        for g in groups if number is not None else ():
+            expected.setdefault(g, []).append(number)
+    found = {tuple(r)[2:5]: tuple(r)[5:] for r in distributions.grouped_series(p.cells, p.features, p.weak_labels).where("upload_id = 1").collect()}
+    assert found == {g: (len(v), pytest.approx(sum(v) / len(v)), min(v), max(v)) for g, v in expected.items()}
+
+
+def test_associations_equal_the_formula(stations):
+    rows, p = stations
+    columns = p.weak_labels.where("semantic_type = 'categorical'")
+    found = {tuple(r)[1:3]: tuple(r)[3:] for r in distributions.associations(p.cells, columns).collect()}
+    texts = {(r[1], r[3]): r[4] for r in rows if r[0] == 1}
+    names = ["taken", "site", "group", "same", "code"]
+    for k, a in enumerate(names):
+        for b in names[k + 1 :]:
+            both = [(texts[i, a], texts[i, b]) for i in range(140) if texts[i, a] is not None and texts[i, b] is not None]
+            n, of_a, of_b, cells = len(both), Counter(x for x, _ in both), Counter(y for _, y in both), Counter(both)
+            x = sum((cells[u, v] - of_a[u] * of_b[v] / n) ** 2 / (of_a[u] * of_b[v] / n) for u in of_a for v in of_b)
+            r, c = len(of_a), len(of_b)
+            m = min((r - 1) * (n - r), (c - 1) * (n - c)) / (n - 1)
+            strength = math.sqrt(max(0, x / n - (r - 1) * (c - 1) / (n - 1)) / m) if m else 0.0
+            assert found[a, b] == (n, r, c, pytest.approx(strength, abs=2e-6)), (a, b)
+    assert found["site", "group"][3] > 0.9 and found["a_code", "b_code"] == (0, 0, 0, 0.0) and len(found) == 11
