@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tablescope.llm.recurrence import has
 from tablescope.llm.words import LOWER, gram_hashes, range_hashes, slices, within, word_bounds
@@ -136,6 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) ->
     ignored.  Null and empty texts, and items under five words, never match.  Equal
     items are reported by their smallest id; repeated documents each have their rows.
     """
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     kinds = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, coverage double, n_passages long"
     found = docs.sparkSession.createDataFrame([], schema)
@@ -144,7 +146,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) ->
         def find(batches: Iterator[pa.RecordBatch], ids=ids, block=block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 leaks = list(block.leaks(batch["text"], coverage))
-                columns = [batch["doc_id"].take(pa.array([x.row for x in leaks], pa.int64())), pa.array([ids[x.item] for x in leaks]), pa.array([x.coverage for x in leaks], pa.float64()), pa.array([x.passages for x in leaks], pa.int64())]
+                columns = [batch["doc_id"].take(pa.array([x.row for x in leaks], pa.int64())), pa.array([ids[x.item] for x in leaks], item_type), pa.array([x.coverage for x in leaks], pa.float64()), pa.array([x.passages for x in leaks], pa.int64())]
                 if leaks:
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "coverage", "n_passages"])
 

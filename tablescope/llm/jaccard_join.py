@@ -203,9 +203,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of docs, as they are, without those that have a near-duplicate with a smaller doc_id."""
-    groups = near_duplicates(docs, width, percent)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The rows of docs, as they are, without those that have a near-duplicate with a smaller doc_id.
+
+    Rows are told apart by doc_id and text: of rows that share an id, only those whose
+    own text has a near-duplicate go.
+    """
+    groups = near_duplicates(docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text"), width, percent)
+    gone = groups.where("component_id < doc_id").select(F.col("doc_id.doc_id").alias("gone_id"), F.col("doc_id.text_hash").alias("gone_hash"))
+    return docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_hash"]), "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,10 +25,14 @@ SAMPLE = 2_000
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 SPACING = {"br", "td", "th"}
-#: Elements that hold no article text, and words in a class, id or role that say the same.
+#: Elements that hold no article text.
 BESIDE = {"aside", "button", "datalist", "dialog", "embed", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "select", "svg", "template", "textarea"}
+#: A class, id or role that says the same: such a word alone, behind other words, or with a word for a part of a page
+#: behind it.  So "site-footer" and "share-buttons" count, but not "has-sidebar" or "share-price".
 BESIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|replies|related|share|social|login|search|complementary|contentinfo)(?=$|[\s_-])",
+    r"(?<!\S)(?!(?:has|with|no|without)[_-])(?:[^\s_-]+[_-]+)*?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|replies|related|share|social|login|search|complementary|contentinfo)"
+    r"(?:[_-]+(?:\d+|area|bar|block|body|box|buttons?|container|content|form|inner|items?|links?|list|panel|posts?|section|slot|stories|text|unit|widget|wrap|wrapper))*(?!\S)",
     re.IGNORECASE,
 )
 _TOKEN = re.compile(
@@ -47,20 +51,26 @@ class Piece(NamedTuple):
 
 
 def read_page(page: str) -> list[Piece]:
-    """Blocks and tags of a page in order; elements beside the article give tags alone."""
+    """Blocks and tags of a page in order; elements beside the article give tags alone.
+
+    An element whose names put it beside the article still counts if it holds the article.
+    """
     pieces: list[Piece] = []
-    open_elements: list[tuple[str, str, bool]] = [("", "", False)]  # name, key, beside the article
+    doubts_of: list[tuple[int, ...]] = []  # for each piece, the elements around it that are beside by name
+    holds_article: list[bool] = []  # for each such element
+    open_elements: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # name, key, beside the article, doubts
     text: list[str] = []
 
     def end_block() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if block:
-            key = next(key for name, key, _ in reversed(open_elements) if name not in INLINE)
+            key = next(x[1] for x in reversed(open_elements) if x[0] not in INLINE)
             pieces.append(Piece(key, block, in_article()))
+            doubts_of.append(open_elements[-1][3])
 
     def in_article() -> bool:
-        return any(name in ("article", "main") for name, _, _ in open_elements)
+        return any(x[0] in ("article", "main") for x in open_elements)
 
     def close(name: str) -> None:
         for k in range(len(open_elements) - 1, 0, -1):
@@ -93,13 +103,22 @@ def read_page(page: str) -> list[Piece]:
                     break
         key = f"{name}.{names.split()[0].lower()}" if names.split() else name
         pieces.append(Piece(key, None, in_article()))
+        doubts_of.append(())
         if name not in VOID:
-            outside = name == "header" and not in_article()
-            open_elements.append((name, key, open_elements[-1][2] or outside or name in BESIDE or bool(names and name not in ("html", "body") and BESIDE_NAMES.search(names))))
+            beside = open_elements[-1][2] or name in BESIDE or name == "header" and not in_article()
+            doubts = open_elements[-1][3]
+            if name in ("article", "main"):
+                for i in doubts:
+                    holds_article[i] = True
+            elif names and name not in ("html", "body") and BESIDE_NAMES.search(names):
+                beside = beside or name in INLINE
+                doubts = *doubts, len(holds_article)
+                holds_article.append(False)
+            open_elements.append((name, key, beside, doubts))
     if not open_elements[-1][2]:
         text.append(page[at:])
     end_block()
-    return pieces
+    return [x for x, doubts in zip(pieces, doubts_of, strict=True) if x.text is None or all(holds_article[i] for i in doubts)]
 
 
 def learn_weights(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
@@ -117,7 +136,7 @@ def learn_weights(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
         yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in keys], pa.string()), pa.array([i for _, i in keys], pa.bool_()), pa.array([seen[k] for k in keys], pa.int64())], ["key", "inside", "n"])
 
     counts = marked.mapInArrow(count, "key string, inside boolean, n long").groupBy("key").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)), F.sum("n"))
-    return {key: math.log((inside + 0.5) / (n - inside + 0.5)) for key, inside, n in counts.orderBy(F.desc("sum(n)"), "key").limit(10_000).collect()}
+    return {key: math.log((inside + 0.5) / (n - inside + 0.5)) for key, inside, n in counts.collect()}
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:

@@ -36,8 +36,8 @@ _STEPS = max(len(cutoffs) for _, cutoffs in RULES.values())
 #: Sets of one cutoff for each rule, from the laxest to the strictest; rules with fewer cutoffs keep some for several steps.
 SEQUENCE = [{name: cutoffs[(step * len(cutoffs) - 1) // _STEPS] for name, (_, cutoffs) in RULES.items()} for step in range(1, _STEPS + 1)]
 
-#: Strata that get cutoffs of their own at most, those with the most labelled texts first.
-STRATA = 1_000
+#: Up to so many strata, their cutoffs (about 10 MB) are sent to every task; beyond, texts are dealt by stratum.
+SENT = 100_000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -150,7 +150,7 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.02,
 
     # The pool takes half of the error, and the strata share the other half.
     level = math.log(error / 2)
-    own = tested.where(enough(level)).orderBy(F.desc("trials"), "stratum").limit(STRATA)
+    own = tested.where(enough(level))
     own_level = level - math.log(max(1, own.count()))
 
     def strictest(counts: DataFrame, level: float) -> DataFrame:
@@ -165,11 +165,13 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """measured with base_failed, and kept: neither the base rule nor a cutoff rejects the text.
 
     Cutoffs are those of the text's stratum, or the pooled ones where it has none.
-    cutoffs has few rows, which are sent to every task; texts are not shuffled.
+    Texts are not shuffled unless there are very many strata.
     """
     limits = cutoffs.select(F.col("stratum").alias("of_stratum"), F.struct(*RULES).alias("cutoffs"))
     pool = limits.where("of_stratum is null").select(F.col("cutoffs").alias("pooled"))
-    joined = measured.join(F.broadcast(limits), F.col("stratum") == F.col("of_stratum"), "left").join(F.broadcast(pool))
+    if cutoffs.limit(SENT + 1).count() <= SENT:
+        limits = F.broadcast(limits)
+    joined = measured.join(limits, F.col("stratum") == F.col("of_stratum"), "left").join(F.broadcast(pool))
     failed = base_failed()
     kept = ~failed & _within(lambda name: F.when(F.col("cutoffs").isNull(), F.col("pooled")[name]).otherwise(F.col("cutoffs")[name]))
     return joined.select(*[measured[c] for c in measured.columns], failed.alias("base_failed"), kept.alias("kept"))

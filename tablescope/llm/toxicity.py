@@ -3,7 +3,7 @@
 Terms are words, or beginnings that several words share, that labelled toxic texts
 hold far more often than others.  They form a trie.  A Levenshtein automaton runs
 through the trie together with each word of a text, so that one walk over the word's
-letters finds every term within an edit after the first letter; combined states are kept, which makes later
+letters finds every term within an edit; combined states are kept, which makes later
 walks a table look-up.  What stands around a hit decides how it counts: a term inside
 quotation marks, or alone in a long text, speaks less for abuse than a bare or
 repeated one.  A logistic model of these sums gives the score.
@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 
 #: Labelled texts to learn from at most, chosen by a hash of their id.
 SAMPLE = 20_000
-#: Terms kept at most, strongest first.
-LEXICON = 5_000
 REMEMBERED = 400_000
 WINDOW = 8
 END = "\n"
-#: Letters of a word that terms are learned from; longer words are matched whole all the same.
-BEGINNING = 12
+#: Longest beginning that several words may share as a term; no word of a language is longer.
+BEGINNING = 64
 _EDGES = string.punctuation + string.digits + "“”„«»‹›‘’‚¿¡…–—·•"
 _QUOTE = re.compile("[\"“”„«»‹›]")
 FEATURES = ["bare", "quoted", "misspelled", "dense"]
@@ -59,7 +57,7 @@ class Lexicon:
             self.weight[node] = weight
         self.min_fuzzy = min_fuzzy
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
-        self.start = frozenset({(0, 0, 0)})
+        self.start = self._closed({(0, 0, 0)})
 
     def _closed(self, states: set[tuple[int, int, int]]) -> frozenset:
         """States (trie node, edits, letters of the term read), with those reached by leaving out a letter of a term."""
@@ -74,9 +72,9 @@ class Lexicon:
                 for other, child in self.children[node].items():
                     if other == letter:
                         after.add((child, edits, depth + (letter != END)))
-                    elif node and not edits and END not in (other, letter):
+                    elif not edits and END not in (other, letter):
                         after.add((child, 1, depth + 1))
-                if node and not edits and letter != END:
+                if not edits and letter != END:
                     after.add((node, 1, depth))
             found = self.steps[states, letter] = self._closed(after)
         return found
@@ -165,8 +163,6 @@ def _terms(texts: DataFrame) -> dict[str, float]:
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") > 0).alias("words"))
         .where((F.col("toxic") >= 4) & (odds > 3) & ((F.col("words") >= 3) | F.col("term").endswith(END)))
         .select("term", odds.alias("odds"))
-        .orderBy(F.desc("odds"), "term")
-        .limit(LEXICON)
         .collect()
     )
     terms: dict[str, float] = {}
@@ -186,7 +182,7 @@ def _clean_neighbours(texts: DataFrame, terms: dict[str, float]) -> set[str]:
             yield pa.RecordBatch.from_arrays([pa.array([x for x in words if lexicon.match(x)[1]], pa.string())], ["word"])
 
     found = texts.where("toxic <= 0").mapInArrow(near, "word string")
-    return {row[0] for row in found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(LEXICON).select("word").collect()}
+    return {row[0] for row in found.distinct().collect()}
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:

@@ -244,9 +244,10 @@ def test_strata_with_few_labels_get_pooled_cutoffs(spark):
     assert all(got[i] for i, _, _ in many)
 
 
-def test_strata_beyond_the_cap_get_pooled_cutoffs(spark, monkeypatch):
-    """Made-up texts, plain or with symbol junk."""
-    monkeypatch.setattr(quality_rules, "STRATA", 1)
+@pytest.mark.parametrize("sent", [0, 100_000])
+def test_every_stratum_gets_cutoffs(spark, monkeypatch, sent):
+    """Made-up texts, plain or with symbol junk; many strata are joined like few."""
+    monkeypatch.setattr(quality_rules, "SENT", sent)
     plain, junk = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i} ####" for i in range(60))
     good = [(i, plain, "large" if i % 5 < 3 else "small") for i in range(3000)]
     docs = spark.createDataFrame([*good, (5000, junk, "large"), (5001, junk, "small")], "doc_id long, text string, lang string")
@@ -265,17 +266,15 @@ def test_binomial_tail(spark):
 
 
 def test_lexicon_matches_within_one_edit():
-    def near(a, b):  # at most one edit, and none in the first letter
-        if a[:1] != b[:1]:
-            return False
-        edits = {a} | {a[:i] + a[i + 1 :] for i in range(1, len(a))}
-        edits |= {a[:i] + c + a[i + d :] for i in range(1, len(a) + 1) for c in set(b) for d in (0, 1)}
+    def near(a, b):  # at most one edit
+        edits = {a} | {a[:i] + a[i + 1 :] for i in range(len(a))}
+        edits |= {a[:i] + c + a[i + d :] for i in range(len(a) + 1) for c in set(b) for d in (0, 1)}
         return b in edits
 
     lexicon = toxicity.Lexicon({"rotten\n": 2.0, "vile\n": 1.0}, {"gotten"})
-    for word in ["rotten", "rottn", "rottten", "rotzen", "rotteny", "rooten", "rtoten", "gotten", "vile", "vila", "rot", "", "rottenly"]:
+    for word in ["rotten", "rottn", "rottten", "rotzen", "rotteny", "rooten", "rtoten", "gotten", "vile", "vila", "rot", "", "rottenly", "otten", "xotten", "xrotten", "xxotten"]:
         weight, edited = lexicon.match(word)
-        assert (weight > 0) == (word == "vile" or near("rotten", word)), word
+        assert (weight > 0) == (word == "vile" or word != "gotten" and near("rotten", word)), word
         assert edited == (weight > 0 and word not in ("vile", "rotten"))
 
 
@@ -317,3 +316,45 @@ def test_stored_documents_pass_all_stages(spark, data_root):
 
     tokens = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert 0 < tokens.count() < spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").count()
+
+
+def test_names_of_wrappers_and_paragraphs_keep_the_article():
+    """Made-up pages whose class names hold words for what lies beside an article."""
+    text = "These words are the article of the page"
+    kept = [
+        f'<div class="content has-sidebar"><article><p>{text}</p></article><div class="sidebar">other links</div></div>',
+        f'<main class="related-rates"><p>{text}</p></main><div id="site-footer">our address</div>',
+        f'<div class="comments-wrap"><article><p class="share-price">{text}</p><div class="share-buttons">send it on</div></article></div>',
+        f'<div class="no-menu"><p>{text}</p></div><div class="main-nav">home page</div><span class="ad">buy this</span>',
+    ]
+    assert [main_text.extract(page, {}) for page in kept] == [text] * len(kept)
+
+
+def test_best_stretch_equals_all_stretches():
+    rng = random.Random(8)
+    for _ in range(300):
+        scores = [rng.choice([-2.0, -1.0, 0.5, 1.0, 3.0]) for _ in range(rng.randint(0, 12))]
+        start, end = main_text.best_stretch(scores)
+        best = max((sum(scores[i:j]) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=0)
+        assert sum(scores[start:end]) == max(best, 0)
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    rng = random.Random(2)
+    shared, unique = (" ".join(f"{x}{rng.randrange(10**6)}" for _ in range(80)) for x in "su")
+    rows = [(1, shared, 7), (2, shared, 7), (2, unique, 7), (3, None, 7), (3, "", 7), (4, unique + " more", 7), (None, "no id", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_hash int")
+    left = [tuple(r) for r in jaccard_join.keep_one(docs).collect()]
+    assert Counter(left) == Counter([rows[0], *rows[2:5], rows[6]])
+
+
+def test_benchmark_ids_keep_their_type(spark):
+    item = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, f"before {item} after"), (1, f"before {item} after"), (2, "clean")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(9, item)], "item_id int, text string"))
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 9), (1, 9)] and found.schema["item_id"].dataType.simpleString() == "int"
+
+
+def test_misspelled_first_letters_are_caught():
+    lexicon = toxicity.Lexicon({"rotten\n": 2.0}, clean={"gotten"})
+    assert [lexicon.match(x) for x in ("rotten", "xotten", "otten", "xrotten", "gotten", "xottex")] == [(2.0, False)] + [(2.0, True)] * 3 + [(0.0, False)] * 2
