@@ -16,10 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text looked at together, and distinct words given to the library in one text.
-SLICE = 16 << 20
+SLICE = 8 << 20
 WORDS = 20_000
 #: Words remembered before the memory starts anew; a million take about 25 MB.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 def _lists(counts: np.ndarray, ids: np.ndarray) -> pa.ListArray:

@@ -8,7 +8,6 @@ without the ids it looks for.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -17,12 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablescope.llm.byte_encoder import byte_encoder
 from tablescope.llm.storage import fresh_folder, tokenizer_file
 
-REMEMBERED = 800_000
-#: White space beside a space: the pre-tokenizer treats such runs together.
-_RUN = re.compile(r"\s | \s")
-
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: bytes, end_id: int) -> None:
     """Encode documents with a byte-level tokenizer and write them to path in order of doc_id.
@@ -34,46 +30,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: bytes, end_id: int) -> N
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(tokenizer.decode())
-        known: dict[str, bytes] = {}
-        end = np.uint32(end_id).tobytes()
         start = 0
-
-        opens = np.zeros(max(library.get_vocab().values()) + 1, bool)
-        opens[[i for token, i in library.get_vocab().items() if token.startswith("Ġ")]] = True  # how byte-level vocabularies write a space
-
-        def packed(texts: list[str]) -> list[bytes]:
-            return [np.array(x.ids, np.uint32).tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
-
-        def after_spaces(words: list[str]) -> list[bytes]:
-            """Ids of each word with a space before it, encoded as one text and cut where tokens begin with a space."""
-            ids = np.array(library.encode_batch_fast(["".join([" " + x for x in words])], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = np.flatnonzero(opens[ids]).tolist()
-            if len(cuts) != len(words):
-                return packed([" " + x for x in words])
-            flat = ids.tobytes()
-            return [flat[4 * a : 4 * b] for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True)]
-
-        for batch in batches:
-            for row in range(0, batch.num_rows, 256):
-                part = batch.slice(row, 256)
-                # Tokens hold a space only as their first character, so what follows each single space is encoded once.
-                texts = [x or "" for x in part["text"].to_pylist()]
-                words = [None if _RUN.search(x) else x.split(" ") for x in texts]
-                if len(known) > REMEMBERED:
-                    known = {}
-                new = list({x for own in words if own for x in own[1:] if x not in known})
-                if new:
-                    known.update(zip(new, after_spaces(new), strict=True))
-                first = packed([text if own is None else own[0] for text, own in zip(texts, words, strict=True)])
-                ids = [b"".join([a, *map(known.__getitem__, own[1:] if own else ()), end]) for a, own in zip(first, words, strict=True)]
-                ends = np.cumsum([0, *[len(x) // 4 for x in ids]])
-                counts = np.diff(ends)
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts, pa.int64()), pa.array(ends[:-1] + start, pa.int64()), lists], ["doc_id", "n_tokens", "file_start", "ids"])
-                start += int(ends[-1])
+        for part, ids in byte_encoder(tokenizer, end_id).batches(batches):
+            ends = ids.offsets.to_numpy().astype(np.int64)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(ends)), pa.array(ends[:-1] + start), ids], ["doc_id", "n_tokens", "file_start", "ids"])
+            start += int(ends[-1])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     (
