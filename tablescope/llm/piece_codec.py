@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,10 @@ class PieceCodec:
         order = np.argsort(owners, kind="stable")
         flat = symbols[order].tolist()
         ends = np.cumsum(np.bincount(owners, minlength=len(stretches))).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        encoded = [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        for i in np.unique(owners[(symbols < 0) | (symbols >= self.size)]).tolist():
+            encoded[i] = self._spelled(encoded[i])
+        return encoded
 
     def _heap(self, stretch: str) -> list[int]:
         """Encode one stretch of any length with a heap of pairs."""
@@ -124,12 +128,10 @@ class PieceCodec:
                 before[after[i]] = i
             offer(before[i])
             offer(i)
-        return [self.symbols.get(x, -1 - ord(x[0])) for x in text if x]
+        return self._spelled([self.symbols.get(x, -1 - ord(x[0])) for x in text if x])
 
     def _spelled(self, symbols: list[int]) -> list[int]:
         """Ids of symbols; characters without a piece become their UTF-8 bytes."""
-        if all(0 <= x < self.size for x in symbols):
-            return symbols
         chars = {i: c for c, i in self.symbols.items() if i >= self.size} if max(symbols) >= self.size else {}
         return [i for x in symbols for i in ([x] if 0 <= x < self.size else [self.bytes[b] for b in (chars.get(x) or chr(-1 - x)).encode()])]
 
@@ -139,7 +141,6 @@ class PieceCodec:
         short = [x for x in new if len(x) < LONG]
         found = dict(zip(short, self._agendas([SPACE + x.replace(" ", SPACE) for x in short]) if short else [], strict=True))
         found |= {x: self._heap(SPACE + x.replace(" ", SPACE)) for x in new if len(x) >= LONG}
-        found = {x: self._spelled(y) for x, y in found.items()}
         for x, ids in found.items():
             text = b"".join([self.text[i] for i in ids]).decode("utf-8", "replace")[1:]
             self.ids[x], self.decoded[x] = ",".join([self.names[i] for i in ids]), x if text == x else text
@@ -155,6 +156,12 @@ class PieceCodec:
         return ",".join(map(self.ids.__getitem__, stretches)), " ".join(map(self.decoded.__getitem__, stretches))
 
 
+@lru_cache(maxsize=1)
+def piece_codec(model: bytes) -> PieceCodec:
+    """The Python worker's codec for a model, which keeps the stretches it has learnt from one task to the next."""
+    return PieceCodec(model)
+
+
 def split(text: str) -> list[str]:
     """Stretches that begin at a space, without that space; further spaces stay with what follows them."""
     text = text.replace(SPACE, " ")
@@ -175,7 +182,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = piece_codec(model)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
