@@ -94,7 +94,7 @@ def test_csv_export_reads_back(spark, folder, tmp_path):
     )
     cols = ["action_id", "row_index", "column_name", "field"]
     assert _rows(back, cols) == _rows(want, cols)
-    recs = ex.export_json(spark, cat.cells, req, cat.readers, str(tmp_path / "json")).collect()
+    recs = ex.export_json(spark, cat.cells, req, str(tmp_path / "json")).collect()
     n_json = req.where(F.col("accepted") & (F.col("fmt") == "json")).agg(F.sum("n_rows")).first()[0] or 0
     assert len(recs) == n_json
     for r in recs[:50]:
