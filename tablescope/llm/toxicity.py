@@ -11,10 +11,12 @@ repeated one.  A logistic model of these sums gives the score.
 
 from __future__ import annotations
 
+import pickle
 import re
 import string
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -56,43 +58,53 @@ class Lexicon:
                     self.weight.append(0.0)
             self.weight[node] = weight
         self.min_fuzzy = min_fuzzy
-        self.steps: dict[tuple[frozenset, str], frozenset] = {}
-        self.start = self._closed({(0, 0, 0)})
-
-    def _closed(self, states: set[tuple[int, int, int]]) -> frozenset:
-        """States (trie node, edits, letters of the term read), with those reached by leaving out a letter of a term."""
+        # The combined automaton, built as words need it: each set of states has a number.
+        self.numbers: dict[frozenset, int] = {}
+        self.states: list[frozenset] = []
+        self.after: list[dict[str, int]] = []
+        self.hits: list[tuple[float, float] | None] = []
+        self.start = self._numbered({(0, 0, 0)})
+
+    def _numbered(self, states: set[tuple[int, int, int]]) -> int:
+        """Number of a set of states (trie node, edits, letters of the term read), with those
+        reached by leaving out a letter of a term; -1 if there are none."""
         missing = {(child, 1, depth + 1) for node, edits, depth in states if not edits for letter, child in self.children[node].items() if letter != END}
-        return frozenset(states | missing)
-
-    def _step(self, states: frozenset, letter: str) -> frozenset:
-        found = self.steps.get((states, letter))
-        if found is None:
-            after = set()
-            for node, edits, depth in states:
-                for other, child in self.children[node].items():
-                    if other == letter:
-                        after.add((child, edits, depth + (letter != END)))
-                    elif not edits and END not in (other, letter):
-                        after.add((child, 1, depth + 1))
-                if not edits and letter != END:
-                    after.add((node, 1, depth))
-            found = self.steps[states, letter] = self._closed(after)
+        closed = frozenset(states | missing)
+        if not closed:
+            return -1
+        if closed not in self.numbers:
+            self.numbers[closed] = len(self.states)
+            self.states.append(closed)
+            self.after.append({})
+            exact = max((self.weight[node] for node, edits, _ in closed if not edits), default=0.0)
+            fuzzy = max((self.weight[node] for node, edits, depth in closed if edits and depth >= self.min_fuzzy), default=0.0)
+            self.hits.append((exact, fuzzy) if exact or fuzzy else None)
+        return self.numbers[closed]
+
+    def _step(self, state: int, letter: str) -> int:
+        after = set()
+        for node, edits, depth in self.states[state]:
+            for other, child in self.children[node].items():
+                if other == letter:
+                    after.add((child, edits, depth + (letter != END)))
+                elif not edits and END not in (other, letter):
+                    after.add((child, 1, depth + 1))
+            if not edits and letter != END:
+                after.add((node, 1, depth))
+        found = self.after[state][letter] = self._numbered(after)
         return found
 
     def match(self, word: str) -> tuple[float, bool]:
         """Weight of the strongest term that the word matches, and whether that takes an edit; (0, False) if none."""
         exact = fuzzy = 0.0
-        states = self.start
+        state = self.start
         for letter in word + END:
-            states = self._step(states, letter)
-            if not states:
+            after = self.after[state].get(letter)
+            state = self._step(state, letter) if after is None else after
+            if state < 0:
                 break
-            for node, edits, depth in states:
-                if self.weight[node]:
-                    if not edits:
-                        exact = max(exact, self.weight[node])
-                    elif depth >= self.min_fuzzy:
-                        fuzzy = max(fuzzy, self.weight[node])
+            if hit := self.hits[state]:
+                exact, fuzzy = max(exact, hit[0]), max(fuzzy, hit[1])
         if exact or word in self.clean:
             return exact, False
         return fuzzy, fuzzy > 0
@@ -135,6 +147,12 @@ class Reader:
         return [np.log1p(bare), np.log1p(quoted), np.log1p(misspelled), 100 * len(hits) / (len(tokens) + 50)]
 
 
+@lru_cache(maxsize=1)
+def _reader(lexicon: bytes) -> Reader:
+    """The Python worker's reader of pickled terms and clean words, which keeps what it has matched between tasks."""
+    return Reader(*pickle.loads(lexicon))
+
+
 def _labelled(docs: DataFrame, labels: DataFrame, learn: Column, sample: int) -> DataFrame:
     """text and toxic of at most sample labelled documents."""
     chosen = labels.where(F.col("toxic").isNotNull() & learn).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample)
@@ -220,11 +238,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample: in
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id and score (0 to 1) of every row of docs, from its text alone; null is an empty text."""
 
+    lexicon, weights = pickle.dumps((model.terms, model.clean)), model.weights
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(model.terms, model.clean)
+        reader = _reader(lexicon)
         for batch in batches:
             rows = np.array([reader.features(x or "") for x in batch["text"].to_pylist()]).reshape(-1, len(FEATURES))
-            scores = 1 / (1 + np.exp(-np.clip(rows @ model.weights[:-1] + model.weights[-1], -30, 30)))
+            scores = 1 / (1 + np.exp(-np.clip(rows @ weights[:-1] + weights[-1], -30, 30)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
