@@ -1,18 +1,22 @@
 """Groups of near-duplicate texts by an exact Jaccard join of their shingle sets.
 
-Jaccard distance is a metric, which the join uses at three levels:
+Jaccard distance is a metric, which the join uses at four levels:
 
 1.  Texts with equal sets are one point.  A point more than the allowed share of whose
     shingles no other point has is too far from all others and leaves at once.
 2.  Single shingles are the pivots of the first regions: a point belongs to the regions
     of its rarest shingles, as many as two linked points can differ in and one more, so
     that linked points always meet.  Regions that share points are joined together.
-3.  Inside such a family whole sets are pivots.  All distances to a pivot are computed;
+3.  A family that is too large for one task is split into the Voronoi regions of some of
+    its points.  Boundary points are copied to the regions that their links can reach,
+    and the regions are split in the same way until each fits into a task.
+4.  Inside a region whole sets are pivots as well.  All distances to a pivot are computed;
     points within the limit are linked to it, and by the triangle inequality a point
     can only be linked to others in a window around its own distance.  Points whose
     window holds their own group alone are done; the others become pivots in turn.
 
-Families larger than a block are compared block by block.
+Large regions whose points are all equally far from each other can't be split; they are
+compared block by block.
 """
 
 from __future__ import annotations
@@ -29,8 +33,10 @@ from tablescope.llm.components import connected_components
 from tablescope.llm.recurrence import Chunks, deal, has, sorted_totals
 from tablescope.llm.words import LOWER, gram_hashes, mix, range_hashes, slices, word_bounds
 
-#: Shingle bytes of a family that one task compares with each other.
+#: Shingle bytes of a region that one task compares with each other.
 BLOCK = 32 << 20
+#: Pivots that a larger region is split by.
+PIVOTS = 16
 #: One shingle in so many, chosen by hash, is looked up in the first step.
 SAMPLED = 3
 POINTS = "chunk long, point long, shingles binary"
@@ -128,8 +134,8 @@ def _families(points: DataFrame, owners: int, percent: int) -> DataFrame:
     return connected_components(members.join(first, "pivot").select("a", F.col("point").alias("b")))
 
 
-def _joined(points: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Pairs a, b of linked points that connect all linked points."""
+def _compared(points: DataFrame, members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of linked points that connect all linked points of each region; sizes has region and blocks."""
 
     def join(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("half", "ascending"), ("point", "ascending")])
@@ -140,12 +146,85 @@ def _joined(points: DataFrame, families: DataFrame, percent: int) -> DataFrame:
         linked = group != np.arange(len(group))
         return pa.table([point[group[linked]], point[linked]], ["a", "b"])
 
-    sizes = points.join(families, F.col("point") == F.col("node")).select("component", "point", "shingles")
-    blocks = sizes.groupBy("component").agg(F.ceil(F.sum(F.octet_length("shingles")) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n"))
     own = F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int")
     pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), (own > other).cast("int").alias("half"))))
-    dealt = sizes.join(blocks.where("n > 1"), "component").select("component", "point", "shingles", pair.alias("p")).select("component", "p.*", "point", "shingles")
-    return dealt.groupBy("component", "i", "j").applyInArrow(join, "a long, b long")
+    dealt = members.join(sizes, "region").select("region", F.col("point").alias("member"), pair.alias("p"))
+    found = dealt.join(points, F.col("member") == F.col("point")).select("region", "p.*", "point", "shingles")
+    return found.groupBy("region", "i", "j").applyInArrow(join, "a long, b long")
+
+
+def _distances(points: DataFrame, members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Every member of the large regions with its region's pivots, its distance to each and whether they are linked."""
+
+    def measure(rows: pa.Table, pivots: pa.Table) -> pa.Table:
+        pivots = pivots.sort_by("pivot")
+        sizes = np.array([len(x) // 8 for x in rows["shingles"].to_pylist()], np.int64)
+        if not len(sizes):
+            return pa.table([[]] * 6, schema=kinds)
+        values = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()])
+        near, distances = [], []
+        for pivot in [np.frombuffer(x, np.uint64) for x in pivots["of_pivot"].to_pylist()]:
+            common = np.add.reduceat(has(pivot, values).astype(np.int64), np.cumsum(sizes) - sizes)
+            union = sizes + len(pivot) - common
+            near.append(100 * common >= percent * union)
+            distances.append(1 - common / union)
+        ids = pivots["pivot"].to_pylist()
+        return pa.table([rows["region"], rows["point"], sizes * 8, [ids] * len(sizes), np.stack(near, 1).tolist(), np.stack(distances, 1).tolist()], schema=kinds)
+
+    kinds = pa.schema([("region", pa.int64()), ("point", pa.int64()), ("size", pa.int64()), ("pivots", pa.list_(pa.int64())), ("near", pa.list_(pa.bool_())), ("distances", pa.list_(pa.float64()))])
+    slices_of = large.select("region", F.ceil(4 * F.col("total") / BLOCK).cast("int").alias("slices"))
+    inside = members.join(slices_of, "region").select("region", "slices", F.col("point").alias("member"))
+    dealt = F.pmod(F.xxhash64("member"), F.col("slices")).cast("int").alias("slice")
+    rows = inside.select("region", dealt, "member").join(points, F.col("member") == F.col("point")).select("region", "slice", "point", "shingles")
+    chosen = inside.groupBy("region", "slices", F.pmod(F.xxhash64("member", "region"), F.lit(PIVOTS))).agg(F.min("member").alias("member"))
+    pivots = chosen.join(points, F.col("member") == F.col("point")).select(F.col("region").alias("pivots_of"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("for_slice"), F.col("point").alias("pivot"), F.col("shingles").alias("of_pivot"))
+    found = rows.groupBy("region", "slice").cogroup(pivots.groupBy("pivots_of", "for_slice")).applyInArrow(measure, "region long, point long, size long, pivots array<long>, near array<boolean>, distances array<double>")
+    return materialize(found)
+
+
+def _split(measured: DataFrame, percent: int) -> DataFrame:
+    """Members of the Voronoi regions of the pivots: region, point, size and whole.
+
+    A point belongs to its nearest pivot.  If it is linked to a point of an earlier
+    pivot i, the triangle inequality puts it at most two limits farther from i than from
+    its own pivot, so it is copied to all earlier regions in that window.  A point leaves
+    if all that can be linked to it are already linked to the same pivot.  A region whose
+    parts would take more than half of its comparisons stays whole.
+    """
+    limit = 1 - percent / 100
+    foreign = measured.groupBy("region").agg(F.array(*[F.min(F.when(~F.get("near", F.lit(i)), F.get("distances", F.lit(i)))) for i in range(PIVOTS)]).alias("foreign"))
+    done = F.exists(F.arrays_zip("near", "distances", "foreign"), lambda x: F.coalesce(x["near"], F.lit(False)) & (x["distances"] + limit + 1e-9 < F.coalesce(x["foreign"], F.lit(float("inf")))))
+    nearest = F.array_min("distances")
+    home = F.array_position("distances", nearest).cast("int")
+    window = F.filter(F.sequence(F.lit(1), F.size("distances")), lambda i: (i == home) | ((i < home) & (F.get("distances", i - 1) <= nearest + 2 * limit + 1e-9)))
+    copies = measured.join(foreign, "region").where(~done).select("region", "point", "size", home.alias("home"), F.explode(window).alias("part"))
+    parts = copies.groupBy("region", "part").agg(F.sum("size").cast("double").alias("of_part"), F.sum(F.when(F.col("part") == F.col("home"), F.col("size"))).alias("own"))
+    whole = parts.groupBy("region").agg((2 * F.sum(F.col("of_part") * F.col("of_part")) > F.sum("own") * F.sum("own").cast("double")).alias("whole"))
+    kept = copies.join(whole, "region").where("not whole or part = home")
+    return materialize(kept.select(F.when(F.col("whole"), F.col("region")).otherwise(F.xxhash64("region", "part")).alias("region"), "point", "size", "whole"))
+
+
+def _joined(points: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of linked points that connect all linked points.
+
+    Regions over a block are split by pivots until they fit into one or can't be
+    split; those are compared block by block.
+    """
+    sized = points.select("point", F.octet_length("shingles").cast("long").alias("size"))
+    members = materialize(sized.join(families, F.col("point") == F.col("node")).select(F.col("component").alias("region"), "point", "size", F.lit(False).alias("whole")))
+    pairs = None
+    while True:
+        sizes = members.groupBy("region", "whole").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        to_split = ~F.col("whole") & (F.col("total") > BLOCK)
+        found = _compared(points, members.select("region", "point"), sizes.where(~to_split).select("region", F.ceil(F.col("total") / BLOCK).cast("int").alias("blocks")), percent)
+        pairs = pairs.union(found) if pairs else found
+        large = sizes.where(to_split)
+        if large.isEmpty():
+            return pairs
+        measured = _distances(points, members, large, percent)
+        linked = measured.select("point", F.explode(F.arrays_zip("pivots", "near")).alias("p")).where("p.near and p.pivots <> point")
+        pairs = pairs.union(linked.select(F.col("p.pivots").alias("a"), F.col("point").alias("b")))
+        members = _split(measured, percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -118,6 +118,21 @@ def test_near_duplicate_groups(docs, no_docs, rows, width, percent, block, monke
         assert jaccard_join.near_duplicates(no_docs).count() == 0
 
 
+def test_large_families_are_split_into_regions(spark, monkeypatch):
+    """Made-up texts that drift: each is linked with its neighbours, and the ends of a chain share no word."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 12_000)
+    split = []
+    regions_of = jaccard_join._split
+    monkeypatch.setattr(jaccard_join, "_split", lambda *x: split.append(regions_of(*x)) or split[-1])
+    drift = [(1000 * chain + i, " ".join(f"c{chain}w{k}" for k in range(3 * i, 3 * i + 60))) for chain in (1, 2) for i in range(120)]
+    # The second chain has a gap that no link crosses, but single shingles do.
+    drift = [x for x in drift if not 2050 <= x[0] < 2060]
+    docs = spark.createDataFrame(drift, "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs, width=3, percent=85).collect()}
+    assert got == {i: 1000 if i < 2000 else 2000 if i < 2050 else 2060 for i, _ in drift}
+    assert split and split[0].where("not whole").select("region").distinct().count() > 4
+
+
 def test_links_by_pivots_equal_all_pairs():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**60, 60).astype(np.uint64)
