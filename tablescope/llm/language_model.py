@@ -2,8 +2,8 @@
 
 The model is a trie of contexts and the words that follow them, cut into parts by
 context.  A part has compact levels: sorted context keys, monotone pointers to their
-successors in Elias-Fano form, successors relative to their context, and one-byte
-codes of smoothed probabilities.  No task or machine holds the whole model: chunks of
+successors in Elias-Fano form, the successors, and one-byte codes of smoothed
+probabilities.  A pair is searched among the successors of its context alone.  No task or machine holds the whole model: chunks of
 texts send their distinct word pairs to the parts that know them and get codes back.
 
 A pair's probability is ``share * count(context, word) / count(context)
@@ -36,24 +36,35 @@ PAIRS = "chunk long, owner long, contexts binary, seen binary, sizes binary, suc
 
 
 class Pointers(NamedTuple):
-    """A monotone sequence from 0 on: low bits packed, high bits as gaps in unary."""
+    """A monotone sequence from 0 on in Elias-Fano form: low bits packed, high bits as gaps in unary.
 
-    low: bytes
-    high: bytes
+    ranks has the number of ones before each 64-bit word of high, so that any value
+    is read without unpacking the others.
+    """
+
+    low: np.ndarray
+    high: np.ndarray
+    ranks: np.ndarray
     low_bits: int
 
     @classmethod
     def pack(cls, values: np.ndarray) -> Pointers:
         low_bits = max(0, int(np.log2(max(1, values[-1] / len(values)))))
         low = (values[:, None] >> np.arange(low_bits)) & 1
-        high = np.zeros((int(values[-1]) >> low_bits) + len(values), np.uint8)
+        n_words = ((int(values[-1]) >> low_bits) + len(values) + 63) // 64
+        high = np.zeros(64 * n_words, np.uint8)
         high[(values >> low_bits) + np.arange(len(values))] = 1
-        return cls(np.packbits(low.astype(np.uint8)).tobytes(), np.packbits(high).tobytes(), low_bits)
+        ones = high.reshape(n_words, 64).sum(axis=1)
+        return cls(np.packbits(low.astype(np.uint8)), np.packbits(high).reshape(n_words, 8), np.cumsum(ones) - ones, low_bits)
 
-    def unpack(self, n: int) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8)))[:n] - np.arange(n)
-        low = np.unpackbits(np.frombuffer(self.low, np.uint8), count=n * self.low_bits).reshape(n, self.low_bits)
-        return (high << self.low_bits) + (low.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at these places of the sequence."""
+        word = np.searchsorted(self.ranks, places, side="right") - 1
+        ones = np.cumsum(np.unpackbits(self.high[word], axis=1), axis=1, dtype=np.uint8)
+        bit = np.argmax(ones == (places - self.ranks[word] + 1)[:, None], axis=1)
+        low = places[:, None] * self.low_bits + np.arange(self.low_bits)
+        set_ = (self.low[low >> 3] >> (7 - (low & 7)).astype(np.uint8)) & 1
+        return ((64 * word + bit - places) << self.low_bits) + (set_.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
 
 
 class Part(NamedTuple):
@@ -64,6 +75,27 @@ class Part(NamedTuple):
     successors: np.ndarray
     codes: np.ndarray
 
+    def find(self, contexts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Codes of pairs (0: not learned): so many wanted successors for each context, which the part must have.
+
+        Each search runs between the two pointers of its context alone.
+        """
+        place = np.searchsorted(self.contexts, contexts)
+        low, end = np.repeat(self.pointers.at(place), sizes), np.repeat(self.pointers.at(place + 1), sizes)
+        high = end.copy()
+        left = np.flatnonzero(low < high)
+        while len(left):
+            middle = (low[left] + high[left]) >> 1
+            later = self.successors[middle] < wanted[left]
+            low[left[later]] = middle[later] + 1
+            high[left[~later]] = middle[~later]
+            left = left[low[left] < high[left]]
+        inside = np.flatnonzero(low < end)
+        there = inside[self.successors[low[inside]] == wanted[inside]]
+        codes = np.zeros(len(wanted), np.uint8)
+        codes[there] = self.codes[low[there]]
+        return codes
+
 
 def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of a chunk, and the number of tokens of each text."""
@@ -188,16 +220,10 @@ def look_up(pairs: DataFrame, share: float = 0.4) -> DataFrame:
 
     def find(asked: pa.Table) -> pa.Table:
         part = build_part(asked, share)
-        codes = np.append(part.codes, np.uint8(0))
-        starts = part.pointers.unpack(len(part.contexts) + 1)
-        level = np.repeat(np.arange(len(part.contexts), dtype=np.uint64), np.diff(starts)) << np.uint64(32) | part.successors
         found = []
         for row in asked.select(["contexts", "sizes", "successors"]).to_pylist():
-            context = np.searchsorted(part.contexts, np.frombuffer(row["contexts"], np.uint64)).astype(np.uint64)
-            wanted = np.repeat(context, np.frombuffer(row["sizes"], np.uint32)) << np.uint64(32) | np.frombuffer(row["successors"], np.uint32)
-            at = np.searchsorted(level, wanted)
-            there = np.append(level, ~np.uint64(0))[at] == wanted
-            found.append(np.where(there, codes[at], 0).astype(np.uint8).tobytes())
+            contexts, sizes, successors = (np.frombuffer(row[x], kind) for x, kind in (("contexts", np.uint64), ("sizes", np.uint32), ("successors", np.uint32)))
+            found.append(part.find(contexts, sizes, successors).tobytes())
         return pa.table([asked["chunk"], asked["owner"], pa.array(found, pa.binary())], ["chunk", "owner", "codes"])
 
     return pairs.groupBy("owner").applyInArrow(find, "chunk long, owner long, codes binary")

@@ -175,9 +175,27 @@ def test_words_after_unknown_words_have_their_full_probability(spark):
     assert score[2] - score[1] == pytest.approx(np.log10(discount * 3 / 4))  # three distinct tokens of four
 
 
-def test_pointers_round_trip():
-    for values in ([0], [0, 0, 0], [0, 1, 1, 900, 901], list(range(0, 10_000, 7))):
-        assert language_model.Pointers.pack(np.array(values)).unpack(len(values)).tolist() == values
+def test_pointers_are_read_at_any_place():
+    for values in ([0], [0, 0, 0], [0, 1, 1, 900, 901], list(range(0, 10_000, 7)), [0] * 70 + [100_000] * 70):
+        pointers = language_model.Pointers.pack(np.array(values))
+        assert pointers.at(np.arange(len(values))).tolist() == values
+        assert pointers.at(np.array([len(values) - 1, 0])).tolist() == [values[-1], 0]
+
+
+def test_successors_are_found_in_their_own_context():
+    rng = np.random.default_rng(8)
+    contexts = np.unique(rng.integers(1, 2**63, 50).astype(np.uint64))
+    learned = [np.unique(rng.integers(0, 60, n)).astype(np.uint32) for n in rng.integers(0, 40, len(contexts))]
+    successors = np.concatenate(learned)
+    codes = rng.integers(1, 256, len(successors)).astype(np.uint8)
+    pointers = language_model.Pointers.pack(np.cumsum([0, *map(len, learned)]))
+    code = dict(zip([(c, s) for c, own in zip(contexts, learned, strict=True) for s in own], codes, strict=True))
+    part = language_model.Part(contexts, pointers, successors, codes)
+    asked = contexts[::2]
+    found = part.find(asked, np.full(len(asked), 60), np.tile(np.arange(60, dtype=np.uint32), len(asked)))
+    assert found.tolist() == [code.get((c, s), 0) for c in asked for s in range(60)]
+    none = language_model.Part(contexts[:1], language_model.Pointers.pack(np.array([0, 0])), successors[:0], codes[:0])
+    assert none.find(contexts[:1], np.array([2]), successors[:2]).tolist() == [0, 0]
 
 
 def test_benchmark_passages(spark, docs, no_docs):
