@@ -3,15 +3,15 @@ incremental maintenance of the column profile table.
 
 Outputs are tables in a folder the caller names (shared storage on a cluster):
 
-* ``cells``: the parsed cell table, partitioned by ``upload_id``.  Each run
-  overwrites only the partitions of the uploads it touched (dynamic partition
-  overwrite), so rerunning a batch is idempotent.
+* ``cells``: the parsed cell table.  Each run writes a version with the uploads it
+  touched, which takes the place of what older versions hold of them, so rerunning a
+  batch is idempotent.
 * ``quarantine``: dropped records (wrong field count) with their first line.
-* ``status``: one row per upload, overwritten per upload the same way.
+* ``status``: one row per upload, replaced per upload the same way.
 * ``lines``: (incremental runs) every line received so far, appended per batch.
 * ``progress``: the arrival cut-off of every committed batch.  A batch commits
   last, after its outputs are written; a run that stops earlier is simply redone
-  from the previous cut-off, which rewrites the same partitions.
+  from the previous cut-off, which replaces the same uploads.
 """
 
 from __future__ import annotations
@@ -19,28 +19,17 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.plans.analysis import TableProfile
 from tablescope.sources.catalog import UploadCatalog
 from tablescope.sources.csv_files import CsvUploads
-from tablescope.sources.tables import read_table, replace_uploads, stored_rows, uploads_with_reader
+from tablescope.sources.tables import read_or_empty, read_table, replace_uploads, stored_rows, uploads_with_reader
 
 STATUS_COLUMNS = ["upload_id", "status", "rows_kept", "rows_dropped", "n_columns", "replayed_lines"]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at path, or no rows if nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def write_csv_import(parse: CsvUploads, touched: DataFrame, out: str) -> None:
     """Replace the cells, quarantine and status of the touched uploads under ``out``."""
     replace_uploads(parse.cells, touched, f"{out}/cells")
@@ -75,6 +64,7 @@ class IncrementalCsvImport:
     """
 
     PROGRESS = "cutoff timestamp_ntz, batch string"
+    STATUS = "upload_id long, status string, rows_kept long, rows_dropped long, n_columns int, replayed_lines long"
     LINES = "upload_id long, line_no long, raw binary, arrived_at timestamp_ntz, batch string"
 
     def __init__(self, spark: SparkSession, uploads: DataFrame, csv_lines: DataFrame, state: str):
@@ -84,7 +74,7 @@ class IncrementalCsvImport:
         self.state = state
 
     def committed_cutoff(self):
-        prog = _read_or_empty(self.spark, f"{self.state}/progress", self.PROGRESS)
+        prog = read_or_empty(self.spark, f"{self.state}/progress", self.PROGRESS)
         return prog.agg(F.max("cutoff")).first()[0]
 
     def run(self, until, *, stop_before_commit: bool = False) -> None:
@@ -100,7 +90,7 @@ class IncrementalCsvImport:
         )
         touched = batch.select("upload_id").distinct()
         # Lines of a batch that stopped before its commit arrive again in a later one.
-        done = _read_or_empty(self.spark, f"{self.state}/progress", self.PROGRESS).select("batch")
+        done = read_or_empty(self.spark, f"{self.state}/progress", self.PROGRESS).select("batch")
         done = done.union(self.spark.createDataFrame([(batch_id,)], "batch string")).distinct()
         stored = self.spark.read.schema(self.LINES).parquet(f"{self.state}/lines")
         stored = stored.join(done, "batch", "left_semi").join(touched, "upload_id", "left_semi")
@@ -113,11 +103,8 @@ class IncrementalCsvImport:
 
     def status(self) -> DataFrame:
         """Final status rows, with CSV uploads that never received a line as empty."""
-        written = _read_or_empty(
-            self.spark, f"{self.state}/import/status",
-            "status string, rows_kept long, rows_dropped long, n_columns int, replayed_lines long, upload_id long",
-        ).where(F.col("status").isNotNull())
         ids = uploads_with_reader(self.uploads, "csv")
+        written = stored_rows(self.spark, f"{self.state}/import/status", self.STATUS)
         return ids.join(written, "upload_id", "left").select(
             "upload_id",
             F.coalesce("status", F.lit("empty")).alias("status"),
@@ -151,7 +138,7 @@ def incremental_catalog_profile(spark: SparkSession, folder: str, state: str, n_
 
     A CSV upload is touched when lines of it arrive; JSON and workbook uploads
     when they are received.  Touched uploads are re-profiled from all their data
-    so far and their partitions of the profile table overwritten; one run is
+    so far and their rows of the profile table replaced; one run is
     stopped before committing and redone.  Returns the final profile table.
     """
     uploads = read_table(spark, folder, "uploads")
@@ -167,7 +154,7 @@ def incremental_catalog_profile(spark: SparkSession, folder: str, state: str, n_
     progress_schema = "cutoff timestamp_ntz"
 
     def committed():
-        return _read_or_empty(spark, f"{state}/progress", progress_schema).agg(F.max("cutoff")).first()[0]
+        return read_or_empty(spark, f"{state}/progress", progress_schema).agg(F.max("cutoff")).first()[0]
 
     def run(until, commit=True):
         last = committed()

@@ -12,7 +12,7 @@ from tablescope.plans import catalog_jobs as cj
 from tablescope.plans import export as ex
 from tablescope.plans import ingest
 from tablescope.sources.catalog import UploadCatalog
-from tablescope.sources.tables import stored_rows
+from tablescope.sources.tables import replace_uploads, stored_rows
 from tablescope.streaming import csv_stream
 from upload_rows import LINES_SCHEMA, uploads_df
 
@@ -99,3 +99,13 @@ def test_csv_export_reads_back(spark, folder, tmp_path):
     assert len(recs) == n_json
     for r in recs[:50]:
         assert isinstance(json.loads(r["record"]), dict)
+
+
+def test_files_number_with_runs_and_not_with_uploads(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(40).select(F.col("id").alias("upload_id"), F.lit("first").alias("v")).coalesce(1)
+    replace_uploads(rows, rows, path)
+    replace_uploads(rows.where("upload_id = 3").withColumn("v", F.lit("second")), rows.where("upload_id < 5"), path)
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) < 20
+    stored = {r["upload_id"]: r["v"] for r in stored_rows(spark, path).collect()}
+    assert stored == {3: "second"} | {i: "first" for i in range(5, 40)}
