@@ -1,7 +1,9 @@
 """JSON uploads: acceptance rules, key order and value forms."""
 
 import datetime
+import json
 
+from pyspark.sql import functions as F
 from upload_rows import uploads_df
 
 from tablescope.sources.json_files import JsonUploads, cell_of, parse_body
@@ -66,3 +68,12 @@ def test_deep_nesting_and_half_surrogates_stay_in_their_file(spark):
     parse = JsonUploads(None, spark.createDataFrame(bodies, "upload_id long, body string"), upload_ids=spark.createDataFrame([(1,), (2,), (3,)], "upload_id long"))
     assert {r["upload_id"]: r["text"] for r in parse.cells.collect()} == {2: "x\ufffdy", 3: "1"}
     assert {r["upload_id"]: r["status"] for r in parse.status.collect()} == {1: "rejected", 2: "loaded", 3: "loaded"}
+
+
+def test_python_gets_bodies_in_small_pieces(spark):
+    """Batches are limited by rows alone, so a row holds a bounded piece; joined again, the pieces are the files."""
+    bodies = [(i, json.dumps([{"a": "é\n😀" * 3000, "b": i}])) for i in range(5)] + [(5, ""), (6, None)]
+    parse = JsonUploads(None, spark.createDataFrame(bodies, "upload_id long, body string"), upload_ids=spark.range(7).withColumnRenamed("id", "upload_id"))
+    assert parse.pieces.agg(F.max(F.length("piece"))).first()[0] <= 1000
+    assert {(r["upload_id"], r["column_name"]): r["text"] for r in parse.cells.collect()} == {(i, "a"): "é\n😀" * 3000 for i in range(5)} | {(i, "b"): str(i) for i in range(5)}
+    assert {r["upload_id"]: r["status"] for r in parse.status.collect()} == {i: "loaded" for i in range(5)} | {5: "rejected", 6: "rejected"}
