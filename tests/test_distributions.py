@@ -100,7 +100,7 @@ def test_associations_equal_the_formula(stations):
     columns = p.weak_labels.where("semantic_type = 'categorical'")
     found = {tuple(r)[1:3]: tuple(r)[3:] for r in distributions.associations(p.cells, columns).collect()}
     texts = {(r[1], r[3]): r[4] for r in rows if r[0] == 1}
-    names = ["taken", "site", "group", "same", "code"]
+    names = ["taken", "temp", "site", "group", "same", "code"]  # temp holds texts too, so it is stored as text with few values
     for k, a in enumerate(names):
         for b in names[k + 1 :]:
             both = [(texts[i, a], texts[i, b]) for i in range(140) if texts[i, a] is not None and texts[i, b] is not None]
@@ -110,4 +110,4 @@ def test_associations_equal_the_formula(stations):
             m = min((r - 1) * (n - r), (c - 1) * (n - c)) / (n - 1)
             strength = math.sqrt(max(0, x / n - (r - 1) * (c - 1) / (n - 1)) / m) if m else 0.0
             assert found[a, b] == (n, r, c, pytest.approx(strength, abs=2e-6)), (a, b)
-    assert found["site", "group"][3] > 0.9 and found["a_code", "b_code"] == (0, 0, 0, 0.0) and len(found) == 11
+    assert found["site", "group"][3] > 0.9 and found["a_code", "b_code"] == (0, 0, 0, 0.0) and len(found) == 16
