@@ -22,6 +22,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.functions.materialize import materialize
+from tablescope.operators import profile
 from tablescope.plans.analysis import TableProfile
 from tablescope.sources.catalog import UploadCatalog
 from tablescope.sources.csv_files import CsvUploads
@@ -163,11 +165,11 @@ def incremental_catalog_profile(spark: SparkSession, folder: str, state: str, n_
         if last is not None:
             new_lines = new_lines.where(F.col("arrived_at") > F.lit(last))
             new_files = new_files.where(F.col("received_at") > F.lit(last))
-        touched = new_lines.select("upload_id").unionByName(new_files.select("upload_id")).distinct()
+        touched = materialize(new_lines.select("upload_id").unionByName(new_files.select("upload_id")).distinct())
         seen_lines = lines.where(F.col("arrived_at") <= F.lit(until)).join(touched, "upload_id", "left_semi")
         seen_uploads = uploads.where(F.col("received_at") <= F.lit(until)).join(touched, "upload_id", "left_semi")
         cat = UploadCatalog(seen_uploads, seen_lines, bodies, sheets)
-        feats = TableProfile(cat.cells).features.select(*PROFILE_COLUMNS)
+        feats = profile.column_features(profile.frequencies(cat.passing_cells)).select(*PROFILE_COLUMNS)
         replace_uploads(feats, touched, f"{state}/profile")
         if commit:
             spark.createDataFrame([(until,)], progress_schema).write.mode("append").parquet(f"{state}/progress")

@@ -109,3 +109,17 @@ def test_files_number_with_runs_and_not_with_uploads(spark, tmp_path):
     assert len(list((tmp_path / "t").rglob("*.parquet"))) < 20
     stored = {r["upload_id"]: r["v"] for r in stored_rows(spark, path).collect()}
     assert stored == {3: "second"} | {i: "first" for i in range(5, 40)}
+
+
+@pytest.fixture
+def no_stored_cells(monkeypatch):
+    """Fails a job that stores the cell table of a catalog."""
+
+    def refuse(df):
+        raise AssertionError("cells that are read once were stored")
+
+    monkeypatch.setattr("tablescope.sources.catalog.materialize", refuse)
+
+
+def test_incremental_profile_does_not_store_the_cells(spark, folder, tmp_path, no_stored_cells):
+    assert ingest.incremental_catalog_profile(spark, folder, str(tmp_path / "p"), n_batches=1).count() > 0
