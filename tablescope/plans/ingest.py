@@ -204,7 +204,9 @@ def upsert_column_profiles(spark: SparkSession, folder: str, state: str, n_batch
         if lo_c is not None:
             sel = sel.where(F.col("received_at") > F.lit(lo_c))
         cat = UploadCatalog(sel, cat_all.csv_lines, cat_all.json_uploads, cat_all.sheet_cells)
-        p = TableProfile(cat.cells)
+        p = TableProfile(cat.passing_cells)
+        # All that is kept follows from the features, so neither cells nor frequencies are stored.
+        p.features = materialize(profile.column_features(profile.frequencies(p.cells)))
         rows = (
             p.weak_labels.select("upload_id", "column_name", "semantic_type")
             .join(p.kinds.select("upload_id", "column_name", "kind"), ["upload_id", "column_name"])

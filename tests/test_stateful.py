@@ -123,3 +123,7 @@ def no_stored_cells(monkeypatch):
 
 def test_incremental_profile_does_not_store_the_cells(spark, folder, tmp_path, no_stored_cells):
     assert ingest.incremental_catalog_profile(spark, folder, str(tmp_path / "p"), n_batches=1).count() > 0
+
+
+def test_profile_upserts_do_not_store_the_cells(spark, folder, tmp_path, no_stored_cells):
+    assert ingest.upsert_column_profiles(spark, folder, str(tmp_path / "u"), n_batches=1).count() > 0
