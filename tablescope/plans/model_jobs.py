@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.operators import profile
 from tablescope.operators.charts import suggested_charts
 from tablescope.operators.correlation import top_correlations
 from tablescope.plans import training as tr
@@ -69,7 +70,7 @@ def predict_types(spark: SparkSession, folder: str) -> DataFrame:
         run = tr.TrainingRun(spark, folder, path)
         run.published
         model = run.model
-    feats = TableProfile(UploadCatalog.load(spark, folder).cells).features
+    feats = profile.column_features(profile.frequencies(UploadCatalog.load(spark, folder).passing_cells))
     return tr.predict(model, feats.select("upload_id", "column_name", *tr.FEATURES)).select(
         "upload_id", "column_name", "type_code", "semantic_type"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablescope.plans import catalog_jobs as cj
 from tablescope.plans import export as ex
-from tablescope.plans import ingest
+from tablescope.plans import ingest, model_jobs
 from tablescope.sources.catalog import UploadCatalog
 from tablescope.sources.tables import replace_uploads, stored_rows
 from tablescope.streaming import csv_stream
@@ -127,3 +127,9 @@ def test_incremental_profile_does_not_store_the_cells(spark, folder, tmp_path, n
 
 def test_profile_upserts_do_not_store_the_cells(spark, folder, tmp_path, no_stored_cells):
     assert ingest.upsert_column_profiles(spark, folder, str(tmp_path / "u"), n_batches=1).count() > 0
+
+
+def test_predictions_do_not_store_the_cells(spark, folder, monkeypatch, no_stored_cells):
+    monkeypatch.setattr(model_jobs.tr, "load_published", lambda *_: "model")
+    monkeypatch.setattr(model_jobs.tr, "predict", lambda _, f: f.withColumns({"type_code": F.lit(3), "semantic_type": F.lit("text")}))
+    assert model_jobs.predict_types(spark, folder).count() > 0
