@@ -6,6 +6,7 @@ import decimal
 from pyspark.sql import functions as F
 
 from tablescope.operators.typed import double_text, typed_cells
+from tablescope.plans import typed_jobs
 from tablescope.plans.typed_jobs import TypedTable
 
 SCHEMA = (
@@ -67,3 +68,10 @@ def test_analyze_any_dataframe(spark):
     assert rep["qty"]["suggestions"] == ["line"]
     corr = {c["column_b"]: c["r"] for c in rep["qty"]["correlations"]}
     assert abs(corr["total"] - 1.0) < 1e-12
+
+
+def test_features_of_typed_tables_are_computed_once(spark, monkeypatch):
+    stored, materialize = [], typed_jobs.materialize
+    monkeypatch.setattr(typed_jobs, "materialize", lambda df: stored.append(set(df.columns)) or materialize(df))
+    assert typed_jobs.profile_typed({"t": _table(spark)}).count() == 8
+    assert any({"unique_ratio", "n_distinct"} <= columns for columns in stored)
