@@ -90,14 +90,14 @@ class IncrementalCsvImport:
         batch.select("upload_id", "line_no", "raw", "arrived_at").write.mode("overwrite").parquet(
             f"{self.state}/lines/batch={batch_id}"
         )
-        touched = batch.select("upload_id").distinct()
         # Lines of a batch that stopped before its commit arrive again in a later one.
         done = read_or_empty(self.spark, f"{self.state}/progress", self.PROGRESS).select("batch")
         done = done.union(self.spark.createDataFrame([(batch_id,)], "batch string")).distinct()
         stored = self.spark.read.schema(self.LINES).parquet(f"{self.state}/lines")
-        stored = stored.join(done, "batch", "left_semi").join(touched, "upload_id", "left_semi")
-        ids = uploads_with_reader(self.uploads, "csv").join(touched, "upload_id", "left_semi")
-        parse = CsvUploads(self.uploads, stored.drop("batch"), upload_ids=ids)
+        touched = stored.where(F.col("batch") == batch_id).select("upload_id").distinct()
+        # Every step reads these ids, so they are looked up in the batch once.
+        ids = materialize(uploads_with_reader(self.uploads, "csv").join(touched, "upload_id", "left_semi"))
+        parse = CsvUploads(self.uploads, stored.join(done, "batch", "left_semi").drop("batch"), upload_ids=ids)
         write_csv_import(parse, ids, f"{self.state}/import")
         if stop_before_commit:
             return

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablescope.functions.materialize import materialize
 from tablescope.plans import catalog_jobs as cj
 from tablescope.plans import typed_jobs as tj
 
@@ -43,3 +44,13 @@ def test_catalog_status_covers_every_upload(spark, folder):
     uploads = spark.read.parquet(os.path.join(folder, "uploads.parquet"))
     assert st.count() == uploads.count()
     assert st.where((F.col("status") != "loaded") & (F.col("n_rows") != 0)).count() == 0
+
+
+def test_small_results_are_stored_in_few_parts(spark):
+    """Every part costs each later step a task, so a small result must not keep one for each shuffle partition."""
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(root))
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert materialize(counts.repartition("k").groupBy("k").agg(F.sum("count").alias("n"))).count() == 7
+    (made,) = set(os.listdir(root)) - before
+    assert len([f for f in os.listdir(f"{root}/{made}") if f.startswith("part-")]) < int(spark.conf.get("spark.sql.shuffle.partitions"))
