@@ -111,3 +111,11 @@ def test_associations_equal_the_formula(stations):
             strength = math.sqrt(max(0, x / n - (r - 1) * (c - 1) / (n - 1)) / m) if m else 0.0
             assert found[a, b] == (n, r, c, pytest.approx(strength, abs=2e-6)), (a, b)
     assert found["site", "group"][3] > 0.9 and found["a_code", "b_code"] == (0, 0, 0, 0.0) and len(found) == 16
+
+
+def test_associations_put_rows_together_once(stations):
+    """Rows are the largest input, so their texts must not be collected again for every total."""
+    _, p = stations
+    columns = p.weak_labels.where("semantic_type = 'categorical'")
+    plan = distributions.associations(p.cells, columns)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") == 1
